@@ -15,9 +15,8 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     sxx = F.regr_sxx(yc, xc)
     syy = F.regr_syy(yc, xc)
     sxy = F.regr_sxy(yc, xc)
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    r = F.when((F.regr_count(yc, xc) >= 2) & (sxx > 0) & (syy > 0), r)
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    r = F.least(F.greatest(F.try_divide(sxy, F.sqrt(sxx * syy)), F.lit(-1.0)), F.lit(1.0))
+    return F.when((F.regr_count(yc, xc) >= 2) & (sxx > 0) & (syy > 0), r)
 
 
 def pearson_kurtosis(x: str | Column) -> Column:
