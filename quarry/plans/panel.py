@@ -182,3 +182,35 @@ PANEL_SUMMARY_TABLE_SQL = "WITH t AS (" + MODEL_TABLE_SQL + ") " + " UNION ALL "
     f"SELECT '{v}' AS variable, count({v}) AS n, avg({v}) AS mean, "
     f"CASE WHEN count({v}) > 1 THEN stddev_samp({v}) END AS sd, min({v})::DOUBLE AS min, max({v})::DOUBLE AS max FROM t"
     for v in SUMMARY_VARIABLES)
+
+
+def imputation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quarry.models.imputation import multiple_imputation
+    panel = parse_panel(read_table(spark, tables_dir, "country_panel"))
+    return multiple_imputation(panel, ["country_code", "year"], PANEL_VARIABLES, m=5, sweeps=3, seed=1)
+
+
+def panel_multiple_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five imputations of every missing cell of the thirteen panel variables, written as a table."""
+    return write_table(imputation_table(spark, tables_dir),
+                       output_path(spark, "panel_multiple_imputation", tables_dir, "imputations"))
+
+
+def complete_panel(panel: DataFrame, imputations: DataFrame, imputation: int = 1) -> DataFrame:
+    """The panel with null cells of the imputed variables taken from one imputation;
+    income_share is recomputed from the completed parts."""
+    fills = (imputations.where(F.col("imputation") == imputation)
+             .groupBy("country_code", "year").pivot("variable", PANEL_VARIABLES).agg(F.first("value")))
+    fills = fills.select("country_code", "year", *[F.col(v).alias(f"_fill_{v}") for v in PANEL_VARIABLES])
+    joined = panel.join(fills, ["country_code", "year"], "left")
+    done = joined.select("country_code", "country_name", "year",
+                         *[F.coalesce(F.col(v), F.col(f"_fill_{v}")).alias(v) for v in PANEL_VARIABLES])
+    done = done.withColumn("income_share", income_share(
+        F.col("income_high20"), F.col("income_third20"), F.col("income_fourth20"), F.col("income_low20")))
+    return done.select(*PANEL_COLUMNS)
+
+
+def panel_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    panel = parse_panel(read_table(spark, tables_dir, "country_panel"))
+    imps = panel_multiple_imputation(spark, tables_dir)
+    return write_table(complete_panel(panel, imps), output_path(spark, "panel_completed", tables_dir, "panel"))

@@ -55,3 +55,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(_join(work_dir(spark), "rdd-checkpoints"))
     return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder below the shared work folder for an intermediate table of this run."""
+    import uuid
+    return _join(work_dir(spark), "quarry", "scratch", f"{name}-{uuid.uuid4().hex}")
