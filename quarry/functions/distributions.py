@@ -70,8 +70,18 @@ def _t_p_batch(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series(np.array([np.nan if v is None else v for v in out], dtype="float64"))
 
 
+def _ship_by_value() -> None:
+    """Serialise this module's functions with the UDF, so Python workers need not
+    have the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def t_p_value(t: Column, df: Column) -> Column:
     """Two-sided p-value of Student's t; null where t or df is null."""
+    _ship_by_value()
     udf = pandas_udf(_t_p_batch, "double")  # built on use: workers import this module without a session
     p = udf(t.cast("double"), df.cast("double"))
     return F.when(t.isNotNull() & df.isNotNull() & (df > 0), p)

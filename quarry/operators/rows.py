@@ -11,8 +11,9 @@ comparison against a few boundary values, applied row by row with no shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import uniform_from_key
@@ -94,3 +95,28 @@ def contiguous_folds(df: DataFrame, order_col: str, n_folds: int, column: str =
     for b in bounds:
         fold = fold + (F.col(order_col) > F.lit(b)).cast("int")
     return df.withColumn(column, fold.cast("int"))
+
+
+def uniform_positions(df: DataFrame, u_col: str, tie_col: str, group_cols: Sequence[str] = (),
+                      out: str = "pos", rows_per_bucket: int = 100_000) -> DataFrame:
+    """0-based position of each row in (u, tie) order within each group, for a
+    column ``u`` spread evenly over [0, 1) (a seeded hash).
+
+    Rows are cut into equal-width buckets of u; bucket sizes (a table of at most
+    groups x buckets rows) give each bucket's offset, and a window numbers the
+    rows inside one bucket, so no task ever orders a whole group."""
+    n_max = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    buckets = max(1, min(1 << 20, -(-n_max // rows_per_bucket)))
+    g = list(group_cols)
+    b = F.least(F.floor(F.col(u_col) * buckets), F.lit(buckets - 1)).cast("long")
+    tagged = df.withColumn("_bucket", b)
+    sizes = tagged.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset", F.sum("_size").over(Window.partitionBy(*g).orderBy("_bucket")
+                                       .rowsBetween(Window.unboundedPreceding, -1)))
+    offsets = offsets.select(*g, "_bucket", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(*g, "_bucket").orderBy(u_col, tie_col)) - 1
+    numbered = tagged.withColumn("_rn", within)
+    return (numbered.join(offsets, [*g, "_bucket"])
+            .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long"))
+            .drop("_bucket", "_rn", "_offset"))

@@ -242,3 +242,43 @@ def component_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
                     err += sse(m, PREDICTORS, fit.intercept, fit.coef, "y")
                 out.append((t, method_name, k, err / train.n if train.n else None))
     return spark.createDataFrame(out, "target string, method string, ncomp int, cv_mse double")
+
+
+def importance_permutation(spark: SparkSession, tables_dir: str, num_trees: int = 1000) -> DataFrame:
+    """Rise in test error of the bagged trees when one predictor is shuffled among
+    the test rows.  Every predictor's shuffle is scored in one pass: the test rows
+    are repeated once per predictor, the predictor's values are moved along a
+    seeded random permutation (positions from ``uniform_positions``), and one
+    model transform scores all variants."""
+    from quarry.operators.rows import uniform_positions
+    rows = study_rows(spark, tables_dir)
+    complete = rows.where(F.greatest(*[F.col(p).isNull() for p in PREDICTORS]) == F.lit(False))
+    out = []
+    for t in TARGETS:
+        d = complete.where(F.col(t).isNotNull()).withColumn("label", F.col(t))
+        train = assemble(d.where(F.col("fold") > 0), PREDICTORS)
+        test = d.where(F.col("fold") == 0).select("doc_id", "label", *PREDICTORS)
+        if train.count() < 2 or test.count() == 0:
+            continue
+        model = forest(num_trees, seed=SEED, max_depth=30, max_bins=256, subset="all").fit(train)
+        base_mse = model.transform(assemble(test, PREDICTORS)).agg(
+            F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
+        preds = F.array(*[F.lit(p) for p in PREDICTORS])
+        long = test.select("*", F.explode(preds).alias("_p"))
+        value = F.coalesce(*[F.when(F.col("_p") == p, F.col(p)) for p in PREDICTORS])
+        src = uniform_positions(long.withColumn("_u", uniform_from_key(F.concat_ws(":", "doc_id", "_p"), SEED, ":perm")),
+                                "_u", "doc_id", ["_p"]).select("_p", "pos", value.alias("_moved"))
+        dst = uniform_positions(long.withColumn("_u", uniform_from_key("doc_id", SEED, ":rows")),
+                                "_u", "doc_id", ["_p"])
+        shuffled = dst.join(src, ["_p", "pos"]).select(
+            "_p", "label", *[F.when(F.col("_p") == p, F.col("_moved")).otherwise(F.col(p)).alias(p)
+                             for p in PREDICTORS])
+        scored = model.transform(assemble(shuffled, PREDICTORS)).groupBy("_p").agg(
+            F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse"))
+        for r in scored.collect():
+            inc = r["mse"] - base_mse
+            out.append((t, r["_p"], inc, 100 * inc / base_mse if base_mse else None))
+    df = spark.createDataFrame(out, "target string, predictor string, mse_increase double, pct_increase double")
+    from pyspark.sql import Window
+    w = Window.partitionBy("target").orderBy(F.desc("mse_increase"), "predictor")
+    return df.withColumn("rank", F.rank().over(w).cast("int"))

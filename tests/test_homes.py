@@ -85,3 +85,17 @@ def test_csv_round_trip_equal(spark, data_root):
     src = spark.read.parquet(f"{root}/homes.parquet")
     assert back.schema == src.schema or [f.dataType for f in back.schema] == [f.dataType for f in src.schema]
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_uniform_positions_are_a_permutation(spark):
+    from pyspark.sql import functions as F
+
+    import quarry.operators.rows as rows
+    from quarry.functions.hashing import uniform_from_key
+    df = spark.range(0, 5000).select(F.col("id").alias("k"), (F.col("id") % 3).alias("g"))
+    df = df.withColumn("u", uniform_from_key("k", 9))
+    out = rows.uniform_positions(df, "u", "k", ["g"], rows_per_bucket=100).toPandas()
+    for g, grp in out.groupby("g"):
+        assert sorted(grp.pos) == list(range(len(grp)))
+        ordered = grp.sort_values(["u", "k"])
+        assert list(ordered.pos) == list(range(len(grp)))
