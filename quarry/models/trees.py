@@ -32,7 +32,8 @@ def forest(num_trees: int, seed: int = 42, max_depth: int = 16, max_bins: int =
            subset: str = "all", label: str = "label") -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=num_trees,
                                  featureSubsetStrategy=subset, maxDepth=max_depth, maxBins=max_bins,
-                                 minInstancesPerNode=1, bootstrap=True, subsamplingRate=1.0, seed=seed)
+                                 minInstancesPerNode=1, bootstrap=True, subsamplingRate=1.0, seed=seed,
+                                 maxMemoryInMB=2048)
 
 
 def deep_tree(max_depth: int = 30, max_bins: int = 1024, label: str = "label") -> DecisionTreeRegressor:
