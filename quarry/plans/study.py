@@ -282,3 +282,80 @@ def importance_permutation(spark: SparkSession, tables_dir: str, num_trees: int
     from pyspark.sql import Window
     w = Window.partitionBy("target").orderBy(F.desc("mse_increase"), "predictor")
     return df.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+SHRINKAGE_RATES = [10 ** (-10 + 0.1 * i) for i in range(103)]
+BOOST_TREES = 1000
+
+
+def _sweep(rows: DataFrame, rates: Sequence[float], n_trees: int):
+    from quarry.models.boosting import boost_stumps
+    complete = rows.where(F.greatest(*[F.col(p).isNull() for p in PREDICTORS + TARGETS]) == F.lit(False))
+    return boost_stumps(complete, "doc_id", PREDICTORS, TARGETS, rates, n_trees, seed=SEED,
+                        bag=0.5, min_leaf=10)
+
+
+def _best_rates(res) -> dict:
+    best = {}
+    for m, (t, r) in enumerate(res.models):
+        mse = res.test_mse[m]
+        if np.isnan(mse):
+            continue
+        if t not in best or mse < best[t][1] or (mse == best[t][1] and r < best[t][0]):
+            best[t] = (r, float(mse), m)
+    return best
+
+
+def tune_shrinkage(spark: SparkSession, tables_dir: str, rates: Sequence[float] = SHRINKAGE_RATES,
+                   n_trees: int = BOOST_TREES) -> DataFrame:
+    """Train and test error of boosted stumps for every rate, all rates and targets
+    boosted together in the same jobs; the least test error per target is marked."""
+    res = _sweep(study_rows(spark, tables_dir), rates, n_trees)
+    best = _best_rates(res)
+    out = [(t, r, float(res.train_mse[m]), float(res.test_mse[m]), best.get(t, (None,))[0] == r)
+           for m, (t, r) in enumerate(res.models)]
+    return spark.createDataFrame(out, "target string, rate double, train_mse double, test_mse double, is_best boolean")
+
+
+def boosting(spark: SparkSession, tables_dir: str, rates: Sequence[float] = SHRINKAGE_RATES,
+             n_trees: int = BOOST_TREES) -> DataFrame:
+    """Boosted stumps at each target's best rate.  The sweep's fits are
+    deterministic (seeded half-samples), so the model at the best rate is the
+    refit at that rate."""
+    res = _sweep(study_rows(spark, tables_dir), rates, n_trees)
+    out = []
+    for t, (r, mse, m) in _best_rates(res).items():
+        var = res.test_var[t]
+        out.append((t, r, res.n_train[t], res.n_test[t], mse, 1 - mse / var if var else None))
+    return spark.createDataFrame(out, "target string, rate double, n_train bigint, n_test bigint, mse double, r2 double")
+
+
+def importance_impurity(spark: SparkSession, tables_dir: str, rates: Sequence[float] = SHRINKAGE_RATES,
+                        n_trees: int = BOOST_TREES, forest_trees: int = 500) -> DataFrame:
+    """Predictor importance per target from a Gini classification forest on the
+    target's training quintiles and from the boosting model's relative influence."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.sql import Window
+    rows = study_rows(spark, tables_dir)
+    complete = rows.where(F.greatest(*[F.col(p).isNull() for p in PREDICTORS]) == F.lit(False))
+    out = []
+    for t in TARGETS:
+        train = complete.where((F.col("fold") > 0) & F.col(t).isNotNull())
+        cuts = train.agg(F.percentile(t, [0.2, 0.4, 0.6, 0.8]).alias("q")).first()["q"]
+        if not cuts:
+            continue
+        label = sum((F.col(t) > F.lit(float(c))).cast("double") for c in cuts)
+        data = assemble(train.withColumn("label", label), PREDICTORS)
+        clf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=forest_trees,
+                                     impurity="gini", maxDepth=30, maxBins=256, featureSubsetStrategy="2",
+                                     seed=SEED, maxMemoryInMB=2048)
+        imp = clf.fit(data).featureImportances.toArray()
+        out += [(t, "forest", p, float(v)) for p, v in zip(PREDICTORS, imp)]
+    res = _sweep(rows, rates, n_trees)
+    for t, (r, _, m) in _best_rates(res).items():
+        infl = res.influence[m]
+        total = infl.sum()
+        out += [(t, "boosting", p, float(100 * v / total) if total > 0 else 0.0) for p, v in zip(PREDICTORS, infl)]
+    df = spark.createDataFrame(out, "target string, source string, predictor string, importance double")
+    w = Window.partitionBy("target", "source").orderBy(F.desc("importance"))
+    return df.withColumn("rank", F.rank().over(w).cast("int"))
