@@ -10,4 +10,4 @@ The package is organised by what a piece of code does:
 * ``quarry.streaming`` -- Structured Streaming versions of the incremental jobs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

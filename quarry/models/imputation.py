@@ -109,16 +109,19 @@ def _draw(long: DataFrame, key: str, seed: int, sweep: int, buckets: int) -> Dat
               .unionByName(edges.where(F.col("_pred") == F.col("_mn")).withColumn("_b", F.col("_b") - 1))
               .drop("_mn", "_mx").withColumn(key, F.lit(None).cast(long.schema[key].dataType)))
     both = scored.unionByName(copies)
-    order = Window.partitionBy(*grp, "_b").orderBy("_pred", F.col("_o").desc())
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
+    # Nearest donor below and above: the last donor seen when scanning up, and when
+    # scanning down.  Both are running frames, linear in the bucket size.
+    up = Window.partitionBy(*grp, "_b").orderBy(F.col("_pred").asc(), F.col("_o").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    down = Window.partitionBy(*grp, "_b").orderBy(F.col("_pred").desc(), F.col("_o").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     dv = F.when(F.col("_o"), F.col("_v"))
     dp = F.when(F.col("_o"), F.col("_pred"))
     near = both.select(*grp, key, "_pred", "_o",
-                       F.last(dv, ignorenulls=True).over(before).alias("_bv"),
-                       F.last(dp, ignorenulls=True).over(before).alias("_bp"),
-                       F.first(dv, ignorenulls=True).over(after).alias("_av"),
-                       F.first(dp, ignorenulls=True).over(after).alias("_ap")).where(~F.col("_o"))
+                       F.last(dv, ignorenulls=True).over(up).alias("_bv"),
+                       F.last(dp, ignorenulls=True).over(up).alias("_bp"),
+                       F.last(dv, ignorenulls=True).over(down).alias("_av"),
+                       F.last(dp, ignorenulls=True).over(down).alias("_ap")).where(~F.col("_o"))
     d_below, d_above = F.col("_pred") - F.col("_bp"), F.col("_ap") - F.col("_pred")
     u = uniform_from_key(F.concat_ws(":", F.col(key), F.col("imputation").cast("string"), F.col("_t")),
                          seed, f":draw:{sweep}")

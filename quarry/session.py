@@ -43,18 +43,14 @@ def output_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """Stable location of a job's output for a given input folder.
 
     The same job over the same input always writes to the same place, so a
-    rerun overwrites its previous result instead of adding to it.
+    rerun overwrites its previous result instead of adding to it.  The path
+    carries the library version, so state written by an older layout (a stream
+    checkpoint, a partitioned table) is never resumed by newer code.
     """
+    from quarry import __version__
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12] if "://" not in source \
         else hashlib.sha1(source.encode()).hexdigest()[:12]
-    return _join(work_dir(spark), "quarry", job, digest, *parts)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable and return the checkpoint folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(_join(work_dir(spark), "rdd-checkpoints"))
-    return spark.sparkContext.getCheckpointDir()
+    return _join(work_dir(spark), "quarry", f"v{__version__}", job, digest, *parts)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
