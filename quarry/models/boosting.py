@@ -65,7 +65,9 @@ def boost_stumps(data: DataFrame, key: str, features: Sequence[str], targets: Se
         F.array(*[_bin_index(F.col(f).cast("double"), thresholds[f]) for f in feats]).alias("_bins"),
         F.array(*[F.col(t).cast("double") for t in tgts]).alias("_ys"),
         F.array(*[F.lit(float(init[i])) for i in tgt_idx]).alias("_pred"))
-    tgt_lit = F.array(*[F.lit(int(i)) for i in tgt_idx])
+    # Per-model constants travel as scalar subqueries (one array value each), so the
+    # generated code is the same in every iteration and each lookup is O(1).
+    tgt_lit = spark.createDataFrame([([int(i) for i in tgt_idx],)], "t array<int>").select("t").scalar()
 
     def materialise(df: DataFrame) -> DataFrame:
         path = scratch_path(spark, "boosting")
@@ -108,10 +110,12 @@ def boost_stumps(data: DataFrame, key: str, features: Sequence[str], targets: Se
                          / np.maximum(rn[f_best, b_best], 1), 0.0)
         for m in np.where(usable)[0]:
             influence[m, f_best[m]] += best_gain[m]
-        fl = F.array(*[F.lit(int(v)) for v in f_best])
-        bl = F.array(*[F.lit(int(v)) for v in b_best])
-        step_l = F.array(*[F.lit(float(v)) for v in rate * left])
-        step_r = F.array(*[F.lit(float(v)) for v in rate * right])
+        params = spark.createDataFrame(
+            [([int(v) for v in f_best], [int(v) for v in b_best], [float(v) for v in rate * left],
+              [float(v) for v in rate * right])],
+            "fl array<int>, bl array<int>, sl array<double>, sr array<double>")
+        fl, bl = params.select("fl").scalar(), params.select("bl").scalar()
+        step_l, step_r = params.select("sl").scalar(), params.select("sr").scalar()
         state = state.withColumn("_pred", F.transform(
             F.col("_pred"), lambda p, i: p + F.when(F.get(F.col("_bins"), F.get(fl, i)) <= F.get(bl, i),
                                                     F.get(step_l, i)).otherwise(F.get(step_r, i))))

@@ -33,7 +33,7 @@ def forest(num_trees: int, seed: int = 42, max_depth: int = 16, max_bins: int =
     return RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=num_trees,
                                  featureSubsetStrategy=subset, maxDepth=max_depth, maxBins=max_bins,
                                  minInstancesPerNode=1, bootstrap=True, subsamplingRate=1.0, seed=seed,
-                                 maxMemoryInMB=2048)
+                                 maxMemoryInMB=512)
 
 
 def deep_tree(max_depth: int = 30, max_bins: int = 1024, label: str = "label") -> DecisionTreeRegressor:
@@ -101,3 +101,11 @@ def tree_expression(nodes: dict[int, Node], kept: set[int], feature_cols: Sequen
         x = F.col(feature_cols[n.feature]).cast("double")
         return F.when(x <= F.lit(float(n.threshold)), build(n.left)).otherwise(build(n.right))
     return build(root)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Training input with at least one partition per core.  MLlib tree learners
+    aggregate per partition at every level, so a small input read from one file
+    would otherwise train on a single core; large inputs keep their partitioning."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import uniform_from_key
 from quarry.models.gram import LinearFit, Moments, gram_per_target, ols, sse
 from quarry.models.linear import intercept_only, lasso, pcr, pls, ridge
-from quarry.models.trees import assemble, forest
+from quarry.models.trees import assemble, forest, spread
 from quarry.operators.rows import exact_split
 from quarry.plans.inequality import PCR_COMPONENTS, PLS_COMPONENTS
 from quarry.plans.panel import PREDICTORS, TARGETS, complete_panel, imputation_table, join_model_table, parse_panel
@@ -156,7 +156,7 @@ def _forest_scores(rows: DataFrame, num_trees: int, subset: str, seed: int = SEE
         n_train, n_test = train.count(), test.count()
         if n_train < 2 or n_test == 0:
             continue
-        model = forest(num_trees, seed=seed, max_depth=30, max_bins=256, subset=subset).fit(train)
+        model = forest(num_trees, seed=seed, max_depth=30, max_bins=256, subset=subset).fit(spread(train))
         s = model.transform(test).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse"),
                                       F.var_pop("label").alias("v")).first()
         r2 = 1 - s["mse"] / s["v"] if s["v"] else None
@@ -260,7 +260,7 @@ def importance_permutation(spark: SparkSession, tables_dir: str, num_trees: int
         test = d.where(F.col("fold") == 0).select("doc_id", "label", *PREDICTORS)
         if train.count() < 2 or test.count() == 0:
             continue
-        model = forest(num_trees, seed=SEED, max_depth=30, max_bins=256, subset="all").fit(train)
+        model = forest(num_trees, seed=SEED, max_depth=30, max_bins=256, subset="all").fit(spread(train))
         base_mse = model.transform(assemble(test, PREDICTORS)).agg(
             F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
         preds = F.array(*[F.lit(p) for p in PREDICTORS])
@@ -348,8 +348,8 @@ def importance_impurity(spark: SparkSession, tables_dir: str, rates: Sequence[fl
         data = assemble(train.withColumn("label", label), PREDICTORS)
         clf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=forest_trees,
                                      impurity="gini", maxDepth=30, maxBins=256, featureSubsetStrategy="2",
-                                     seed=SEED, maxMemoryInMB=2048)
-        imp = clf.fit(data).featureImportances.toArray()
+                                     seed=SEED)
+        imp = clf.fit(spread(data)).featureImportances.toArray()
         out += [(t, "forest", p, float(v)) for p, v in zip(PREDICTORS, imp)]
     res = _sweep(rows, rates, n_trees)
     for t, (r, _, m) in _best_rates(res).items():
