@@ -67,7 +67,8 @@ def boost_stumps(data: DataFrame, key: str, features: Sequence[str], targets: Se
         F.array(*[F.lit(float(init[i])) for i in tgt_idx]).alias("_pred"))
     # Per-model constants travel as scalar subqueries (one array value each), so the
     # generated code is the same in every iteration and each lookup is O(1).
-    tgt_lit = spark.createDataFrame([([int(i) for i in tgt_idx],)], "t array<int>").select("t").scalar()
+    tgt_value = spark.createDataFrame([([int(i) for i in tgt_idx],)], "t array<int>").select("t").scalar()
+    tgt_lit = F.col("_tgt")
 
     def materialise(df: DataFrame) -> DataFrame:
         path = scratch_path(spark, "boosting")
@@ -80,7 +81,7 @@ def boost_stumps(data: DataFrame, key: str, features: Sequence[str], targets: Se
     for it in range(n_trees):
         sampled = uniform_from_key("_k", seed, f":bag:{it}") < F.lit(bag)
         resid = F.transform(F.col("_pred"), lambda p, i: F.get(F.col("_ys"), F.get(tgt_lit, i)) - p)
-        rows = (state.where(F.col("_train") & sampled)
+        rows = (state.where(F.col("_train") & sampled).withColumn("_tgt", tgt_value)
                 .select(array_to_vector(resid).alias("_r"), F.posexplode("_bins").alias("_f", "_b")))
         cells = rows.groupBy("_f", "_b").agg(Summarizer.sum(F.col("_r")).alias("_s"),
                                              F.count(F.lit(1)).alias("_n"))
@@ -114,15 +115,18 @@ def boost_stumps(data: DataFrame, key: str, features: Sequence[str], targets: Se
             [([int(v) for v in f_best], [int(v) for v in b_best], [float(v) for v in rate * left],
               [float(v) for v in rate * right])],
             "fl array<int>, bl array<int>, sl array<double>, sr array<double>")
-        fl, bl = params.select("fl").scalar(), params.select("bl").scalar()
-        step_l, step_r = params.select("sl").scalar(), params.select("sr").scalar()
+        state = state.withColumns({
+            "_fl": params.select("fl").scalar(), "_bl": params.select("bl").scalar(),
+            "_sl": params.select("sl").scalar(), "_sr": params.select("sr").scalar()})
+        fl, bl, step_l, step_r = F.col("_fl"), F.col("_bl"), F.col("_sl"), F.col("_sr")
         state = state.withColumn("_pred", F.transform(
             F.col("_pred"), lambda p, i: p + F.when(F.get(F.col("_bins"), F.get(fl, i)) <= F.get(bl, i),
-                                                    F.get(step_l, i)).otherwise(F.get(step_r, i))))
+                                                    F.get(step_l, i)).otherwise(F.get(step_r, i)))
+        ).drop("_fl", "_bl", "_sl", "_sr")
         if (it + 1) % materialise_every == 0:
             state = materialise(state)
     sq = F.transform(F.col("_pred"), lambda p, i: F.pow(F.get(F.col("_ys"), F.get(tgt_lit, i)) - p, 2))
-    sums = {r["_train"]: (np.array(r["_s"]), r["_n"]) for r in state.groupBy("_train").agg(
+    sums = {r["_train"]: (np.array(r["_s"]), r["_n"]) for r in state.withColumn("_tgt", tgt_value).groupBy("_train").agg(
         vector_to_array(Summarizer.sum(array_to_vector(sq))).alias("_s"), F.count(F.lit(1)).alias("_n")).collect()}
     n_rows = {True: 0, False: 0}
     err = {True: np.full(m_count, np.nan), False: np.full(m_count, np.nan)}

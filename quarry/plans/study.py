@@ -41,7 +41,7 @@ SPLINE_TERMS = {
     "gini": [("trade_mentions", 3), ("trade_openness", 3), ("pop_growth", 3)],
     "income_share": [("trade_mentions", 3), ("trade_openness", 3), ("pop_growth", 3)],
 }
-FAMILIES = ["linear", "additive", "ridge", "lasso", "pcr", "pls", "bagging", "random_forest"]
+FAMILIES = ["linear", "additive", "ridge", "lasso", "pcr", "pls", "boosting", "bagging", "random_forest"]
 
 
 def study_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,6 +182,10 @@ def text_panel_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     for fam, (trees, subset) in (("bagging", (1000, "all")), ("random_forest", (500, "2"))):
         for t, (n_tr, n_te, (mse, r2)) in _forest_scores(rows, trees, subset).items():
             table.append((t, fam, n_tr, n_te, mse, r2))
+    sweep = _sweep(rows, SHRINKAGE_RATES, BOOST_TREES)
+    for t, (_, mse, _) in _best_rates(sweep).items():
+        var = sweep.test_var[t]
+        table.append((t, "boosting", sweep.n_train[t], sweep.n_test[t], mse, 1 - mse / var if var else None))
     out = spark.createDataFrame(table, "target string, model string, n_train bigint, n_test bigint, "
                                        "mse double, r2 double")
     write_table(out.groupBy("target").pivot("model", FAMILIES).agg(F.first("r2")),
