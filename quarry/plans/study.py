@@ -12,7 +12,6 @@ training rows); tree ensembles are MLlib forests.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
