@@ -95,6 +95,7 @@ class LinearFit:
     rank: int = 0
     cov: np.ndarray | None = None        # covariance of (intercept, slopes) estimates
     intercept_var: float = float("nan")
+    gamma: np.ndarray | None = None      # standardised coefficients of penalised fits
 
 
 def ols(m: Moments, predictors: Sequence[str], target: str, tol: float = 1e-10) -> LinearFit:

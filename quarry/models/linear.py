@@ -71,6 +71,7 @@ def lasso(m: Moments, predictors: Sequence[str], target: str, lam: float, tol: f
             break
     fit = _from_standardized(gamma, sd, xbar, ybar, predictors)
     fit.rank = int(np.count_nonzero(gamma))
+    fit.gamma = gamma
     return fit
 
 

@@ -26,7 +26,7 @@ from quarry.operators.rows import exact_split
 from quarry.plans.inequality import PCR_COMPONENTS, PLS_COMPONENTS
 from quarry.plans.panel import PREDICTORS, TARGETS, complete_panel, imputation_table, join_model_table, parse_panel
 from quarry.plans.speeches import dictionary_counts
-from quarry.session import output_path
+from quarry.session import content_key, output_path, reuse_or_write
 from quarry.sources.corpus import corpus
 from quarry.sources.tables import read_table
 from quarry.sources.writers import write_table
@@ -44,15 +44,24 @@ FAMILIES = ["linear", "additive", "ridge", "lasso", "pcr", "pls", "boosting", "b
 
 
 def study_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Imputed modelling rows with a ``fold`` column: 0 for test rows, 1..10 for training rows."""
-    mentions = dictionary_counts(corpus(read_table(spark, tables_dir, "speeches")))
-    panel = parse_panel(read_table(spark, tables_dir, "country_panel"))
-    completed = complete_panel(panel, imputation_table(spark, tables_dir))
-    rows = join_model_table(mentions, completed)
-    split = exact_split(rows, "doc_id", SEED, TRAIN_SHARE, "train", "test", first_size="floor")
-    fold = (F.floor(uniform_from_key("doc_id", SEED, ":fold") * N_FOLDS) + 1).cast("int")
-    out = split.withColumn("fold", F.when(F.col("split") == "train", fold).otherwise(F.lit(0))).drop("split")
-    return write_table(out, output_path(spark, "text_panel_study", tables_dir, "model_rows"))
+    """Imputed modelling rows with a ``fold`` column: 0 for test rows, 1..10 for training rows.
+
+    The rows are stored under a fingerprint of the two input tables' contents, so
+    every study job over the same inputs shares one imputation."""
+    speeches_raw = read_table(spark, tables_dir, "speeches")
+    panel_raw = read_table(spark, tables_dir, "country_panel")
+
+    def build() -> DataFrame:
+        mentions = dictionary_counts(corpus(speeches_raw))
+        panel = parse_panel(panel_raw)
+        completed = complete_panel(panel, imputation_table(spark, tables_dir))
+        rows = join_model_table(mentions, completed)
+        split = exact_split(rows, "doc_id", SEED, TRAIN_SHARE, "train", "test", first_size="floor")
+        fold = (F.floor(uniform_from_key("doc_id", SEED, ":fold") * N_FOLDS) + 1).cast("int")
+        return split.withColumn("fold", F.when(F.col("split") == "train", fold).otherwise(F.lit(0))).drop("split")
+
+    key = content_key(speeches_raw, panel_raw)
+    return reuse_or_write(spark, output_path(spark, "text_panel_study", tables_dir, "model_rows", key), build)
 
 
 def _split_moments(by_fold: dict, target: str, names: Sequence[str]) -> tuple[Moments, Moments, dict]:
@@ -78,8 +87,23 @@ def _moments(rows: DataFrame, predictors: Sequence[str]) -> dict:
     return gram_per_target(rows, predictors, TARGETS, group_col="fold", target_name="y")
 
 
-def _linear_scores(rows: DataFrame) -> dict:
-    """linear, ridge, lasso, pcr and pls per target: (n_train, n_test, mse, r2, extras)."""
+def _cv_path(train: Moments, folds: dict, method) -> list[float]:
+    """Pooled cross-validated squared error along the penalty grid (largest penalty
+    first; lasso fits start from the previous penalty's solution)."""
+    errs = [0.0] * len(LAMBDA_GRID)
+    for m in folds.values():
+        rest = train - m
+        start = None
+        for i, lam in enumerate(LAMBDA_GRID):
+            fit = method(rest, PREDICTORS, "y", lam) if method is ridge \
+                else lasso(rest, PREDICTORS, "y", lam, start=start)
+            start = fit.gamma
+            errs[i] += sse(m, PREDICTORS, fit.intercept, fit.coef, "y")
+    return [e / train.n for e in errs]
+
+
+def _linear_scores(rows: DataFrame, families: Sequence[str] = ("linear", "ridge", "lasso", "pcr", "pls")) -> dict:
+    """Least-squares families per target: (n_train, n_test, {family: ((mse, r2), extras)})."""
     by_fold = _moments(rows, PREDICTORS)
     names = PREDICTORS + ["y"]
     out = {}
@@ -87,19 +111,21 @@ def _linear_scores(rows: DataFrame) -> dict:
         train, test, folds = _split_moments(by_fold, t, names)
         if train.n < 3:
             continue
-        res = {"linear": (_score(test, ols(train, PREDICTORS, "y"), "y"), {})}
+        res = {}
+        if "linear" in families:
+            res["linear"] = (_score(test, ols(train, PREDICTORS, "y"), "y"), {})
         for fam, method in (("ridge", ridge), ("lasso", lasso)):
-            cv = []
-            for lam in LAMBDA_GRID:
-                err = sum(sse(m, PREDICTORS, *_coefs(method(train - m, PREDICTORS, "y", lam)), "y")
-                          for m in folds.values())
-                cv.append(err / train.n)
+            if fam not in families:
+                continue
+            cv = _cv_path(train, folds, method)
             best = int(np.argmin(cv))
             fit = method(train, PREDICTORS, "y", LAMBDA_GRID[best])
             res[fam] = (_score(test, fit, "y"), {"lambda_best": LAMBDA_GRID[best], "cv_mse": cv[best],
                                                  "n_nonzero": int(np.count_nonzero(fit.coef))})
-        res["pcr"] = (_score(test, pcr(train, PREDICTORS, "y", PCR_COMPONENTS[t]), "y"), {})
-        res["pls"] = (_score(test, pls(train, PREDICTORS, "y", PLS_COMPONENTS[t]), "y"), {})
+        if "pcr" in families:
+            res["pcr"] = (_score(test, pcr(train, PREDICTORS, "y", PCR_COMPONENTS[t]), "y"), {})
+        if "pls" in families:
+            res["pls"] = (_score(test, pls(train, PREDICTORS, "y", PLS_COMPONENTS[t]), "y"), {})
         out[t] = (int(train.n), int(test.n), res)
     return out
 
@@ -195,7 +221,7 @@ def text_panel_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _penalized_cv(spark: SparkSession, tables_dir: str, family: str) -> DataFrame:
     rows = study_rows(spark, tables_dir)
     out = []
-    for t, (n_tr, n_te, res) in _linear_scores(rows).items():
+    for t, (n_tr, n_te, res) in _linear_scores(rows, (family,)).items():
         (mse, r2), extra = res[family]
         row = [t, extra["lambda_best"], extra["cv_mse"]]
         if family == "lasso":

@@ -57,3 +57,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared work folder for an intermediate table of this run."""
     import uuid
     return _join(work_dir(spark), "quarry", "scratch", f"{name}-{uuid.uuid4().hex}")
+
+
+def content_key(*frames) -> str:
+    """Order-independent fingerprint of table contents: row count and the sum of a
+    64-bit hash of every row, per table (one small aggregate each)."""
+    from pyspark.sql import functions as F
+    parts = []
+    for df in frames:
+        row = df.agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")).alias("h")).first()
+        parts.append(f"{row['n']}:{row['h']}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
+
+
+def reuse_or_write(spark: SparkSession, path: str, build):
+    """The committed table at ``path`` if one exists, else ``build()`` written there.
+
+    ``path`` must name the content it holds (for example through ``content_key``),
+    so an existing table is always the right one."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.text(f"{path}/_SUCCESS").count()
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
