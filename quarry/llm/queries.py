@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact, extraction, mixing, privacy, quality, sharding
+from quarry.llm import decontamination, exact, extraction, jaccard, mixing, privacy, quality, repeats, sharding
 from quarry.llm.common import table
 
 
@@ -49,3 +49,18 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
               for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(privacy.span_list(F.col("base")), 256).alias("base_sha256"),
                         privacy.span_list(F.concat("base", "terms")).alias("spans"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without strings of 400 bytes that occur elsewhere too."""
+    return repeats.without_repeats(table(spark, tables_dir, "documents"), length=400).drop("kept")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return jaccard.near_duplicates(table(spark, tables_dir, "documents"))

@@ -98,7 +98,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
                     .agg(F.collect_list(F.struct("place", "before", "count", "rank")).alias("_open")))
 
     def pair_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             for key, text, opened in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 _, rank = ranks(bytes_of(text.as_py()), half)
                 doubled = mix(rank[:len(rank) - (length - half)] * np.uint64(3) + rank[length - half:])
@@ -139,7 +139,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
                   .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_cuts")), "repeats-cuts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             out = []
             for text, cuts_of in zip(batch.column(1), batch.column(2)):
                 data = bytes_of(text.as_py())
