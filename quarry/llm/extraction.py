@@ -117,14 +117,15 @@ def first_pass(block: Block) -> bool | None:
 
 
 def main_text(html: str) -> str:
-    """The article's blocks, joined by newlines."""
+    """The article's blocks, joined by newlines.  Menus, adverts and the like are no neighbours."""
     blocks = text_blocks(html)
     labels = [first_pass(b) for b in blocks]
     before: list[bool | None] = []
     last: dict[bool, bool | None] = {True: None, False: None}
     for block, label in zip(blocks, labels):
         before.append(last[block.article])
-        last[block.article] = last[block.article] if label is None else label
+        if label is not None and not block.furniture:
+            last[block.article] = label
     last = {True: None, False: None}
     kept = []
     for i in range(len(blocks) - 1, -1, -1):
@@ -135,7 +136,8 @@ def main_text(html: str) -> str:
             kept.append(near.pop() if len(near) == 1 and not block.article else block.article)
         else:
             kept.append(label)
-            last[block.article] = label
+            if not block.furniture:
+                last[block.article] = label
     return "\n".join(b.text for b, keep in zip(blocks, reversed(kept)) if keep)
 
 
