@@ -111,13 +111,14 @@ def agreeing(pairs: DataFrame) -> DataFrame:
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of distinct sets that may be similar.
 
-    In each band, all sets with the same key are paired with two of them, the first and the last by
-    a hash that differs between bands.  This is linear in the size of a bucket, however common
-    its key, and over the bands every member meets many others."""
+    In each band, all sets with the same key are paired with two of them: the first by a hash that is
+    the same in all bands, which keeps the pairs of a large group few, and the last by one that
+    differs, so that over the bands a member meets several others.  This is linear in the size
+    of a bucket, however common its key."""
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * 2 * ROWS + 1, F.lit(2 * ROWS))))
     bands = sets.select("set_key", F.explode(keys).alias("band"))
-    order = F.struct(F.xxhash64("set_key", "band").alias("o"), F.col("set_key").alias("k"))
-    heads = (bands.groupBy("band").agg(F.min(order).alias("first"), F.max(order).alias("last")).where(F.col("first.k") != F.col("last.k"))
+    fixed, varied = (F.struct(F.xxhash64(*by).alias("o"), F.col("set_key").alias("k")) for by in (["set_key"], ["set_key", "band"]))
+    heads = (bands.groupBy("band").agg(F.min(fixed).alias("first"), F.max(varied).alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1")
              .select("band", F.array("first.k", "last.k").alias("heads")))
     pairs = bands.join(heads, "band").select("set_key", F.explode("heads").alias("head")).where("set_key <> head")
     pairs = pairs.select(F.least("set_key", "head").alias("a"), F.greatest("set_key", "head").alias("b")).distinct()
