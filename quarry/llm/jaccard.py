@@ -193,7 +193,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     final = components(links)
     named = facts.join(final, F.col("set_key") == F.col("node"), "left").withColumn("_class", F.coalesce("component", "set_key"))
     named = stored(named.select("_id", "n_shingles", "_class"), "jaccard-named")
-    least = named.where("_class is not null").groupBy("_class").agg(F.min("_id").alias("least")).withColumnRenamed("_class", "_c")
+    # Stored, so that the join can split the rows of a large class over several tasks.
+    least = stored(named.where("_class is not null").groupBy(F.col("_class").alias("_c")).agg(F.min("_id").alias("least")), "jaccard-least")
     return named.join(least, F.col("_class") == F.col("_c"), "left").select(
         F.col("_id").alias(id_col), "n_shingles", F.coalesce("least", "_id").alias("component_id"))
 

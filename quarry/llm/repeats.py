@@ -87,7 +87,8 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
 
     first = stored(rows.where(F.octet_length("_text") >= length).select("_key", "_text").mapInArrow(
         find_anchors, "key long, place int, before int, count int, rank long, around long"), "repeats-anchors")
-    shared = first.groupBy(F.col("rank").alias("_r")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_r")
+    # Stored, so that the join can split the rows of a common rank over several tasks.
+    shared = stored(first.groupBy(F.col("rank").alias("_r")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_r"), "repeats-ranks")
     again = stored(first.join(shared, F.col("rank") == F.col("_r")).drop("_r"), "repeats-shared")
 
     kinds = stored(again.groupBy("rank", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "place", "before", "count")).alias("one")), "repeats-kinds")
