@@ -1,13 +1,12 @@
 """Boosted regression stumps for many (target, learning rate) models at once.
 
-Every boosting iteration is one distributed aggregate: each training row in
-the iteration's random half-sample adds its residuals for all models (a vector)
-to the (feature, bin) cell of its binned feature values.  The driver receives
-features x bins sums (a bounded table), finds each model's best stump (at
-least ``min_leaf`` sampled rows per side), and the next iteration's
-predictions are one array expression over the rows.  Sweeping 100 rates thus
-costs the same number of jobs as fitting one model.  Every few iterations the
-row state is written to the shared work folder to keep the lineage short.
+Predictors are cut at training quantiles, so a stump model is a sum of one weight
+per (predictor, bin) cell.  Everything that boosting needs to know about the rows is
+then how often two cells occur together and what the targets add up to in each cell.
+Spark gathers these sums once, for ``GROUPS`` random groups of training rows and for
+the test rows.  They are bounded by the number of cells, whatever the number of rows, and
+all iterations of all models run on them in NumPy.  Each tree sees a random half of the
+groups.
 """
 
 from __future__ import annotations
@@ -16,13 +15,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import uniform_from_key
-from quarry.session import scratch_path
+
+#: Random groups of training rows; a tree's sample is a set of whole groups.
+GROUPS = 32
 
 
 @dataclass
@@ -44,96 +43,84 @@ def _bin_index(x: Column, thresholds: Sequence[float]) -> Column:
     return F.size(F.filter(arr, lambda t: t < x)).cast("int")
 
 
+@dataclass
+class CellSums:
+    """Sums of one group of rows: ``pairs[c, d]`` rows lie in both cells; per target, the centred
+    values add up to ``sums[c]`` in a cell and their squares to ``squares``."""
+    n: int
+    pairs: np.ndarray
+    sums: np.ndarray
+    squares: np.ndarray
+
+
+def cell_sums(data: DataFrame, key: str, features: Sequence[str], targets: Sequence[str], thresholds: dict,
+              init: np.ndarray, n_bins: int, seed: int) -> list[CellSums]:
+    """The sums of the ``GROUPS`` training groups, then those of the test rows."""
+    cells = F.array(*[_bin_index(F.col(f).cast("double"), thresholds[f]) + i * n_bins for i, f in enumerate(features)])
+    group = F.when(F.col("fold") > 0, F.floor(uniform_from_key(key, seed, ":bag") * GROUPS)).otherwise(GROUPS).cast("int")
+    centred = [(F.col(t).cast("double") - float(init[i])).alias(f"_y{i}") for i, t in enumerate(targets)]
+    rows = data.select(group.alias("_g"), cells.alias("_cells"), *centred)
+    size, ys = len(features) * n_bins, range(len(targets))
+    out = [CellSums(0, np.zeros((size, size)), np.zeros((size, len(targets))), np.zeros(len(targets))) for _ in range(GROUPS + 1)]
+    for r in rows.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(f"_y{i}") ** 2).alias(f"q{i}") for i in ys]).collect():
+        out[r["_g"]].n, out[r["_g"]].squares = r["n"], np.array([r[f"q{i}"] for i in ys])
+    one = rows.select("_g", "_cells", *[f"_y{i}" for i in ys], F.explode("_cells").alias("_c"))
+    for r in one.groupBy("_g", "_c").agg(*[F.sum(f"_y{i}").alias(f"s{i}") for i in ys]).collect():
+        out[r["_g"]].sums[r["_c"]] = [r[f"s{i}"] for i in ys]
+    # At most (GROUPS + 1) * cells ** 2 counts, however many rows there are.
+    pairs = one.select("_g", "_c", F.explode("_cells").alias("_d")).groupBy("_g", "_c", "_d").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    for g, part in pairs.groupby("_g"):
+        out[g].pairs[part["_c"], part["_d"]] = part["n"]
+    return out
+
+
+def samples(n_trees: int, seed: int, bag: float) -> np.ndarray:
+    """The groups that each tree is fitted on, one row per tree."""
+    rng = np.random.default_rng(seed)
+    return np.array([rng.permutation(GROUPS)[:max(1, round(bag * GROUPS))] for _ in range(n_trees)])
+
+
 def boost_stumps(data: DataFrame, key: str, features: Sequence[str], targets: Sequence[str],
                  rates: Sequence[float], n_trees: int, seed: int = 1, bag: float = 0.5,
-                 min_leaf: int = 10, n_bins: int = 32, materialise_every: int = 5) -> BoostResult:
+                 min_leaf: int = 10, n_bins: int = 32) -> BoostResult:
     """``data`` holds rows with a ``fold`` column (0 = test, otherwise training)."""
-    spark = data.sparkSession
     feats, tgts = list(features), list(targets)
     models = [(t, float(r)) for t in tgts for r in rates]
-    m_count, f_count = len(models), len(feats)
-    tgt_idx = np.array([tgts.index(t) for t, _ in models])
-    rate = np.array([r for _, r in models])
-    train = data.where(F.col("fold") > 0)
+    of_target = np.array([tgts.index(t) for t, _ in models])
+    rate, which = np.array([r for _, r in models]), np.arange(len(models))
     probs = [i / n_bins for i in range(1, n_bins)]
-    qrow = train.agg(*[F.percentile(F.col(f).cast("double"), probs).alias(f) for f in feats],
-                     *[F.avg(F.col(t).cast("double")).alias(f"_m_{t}") for t in tgts]).first()
-    thresholds = {f: sorted(set(qrow[f] or [])) for f in feats}
-    init = np.array([qrow[f"_m_{t}"] or 0.0 for t in tgts])
-    state = data.select(
-        F.col(key).cast("string").alias("_k"), (F.col("fold") > 0).alias("_train"),
-        F.array(*[_bin_index(F.col(f).cast("double"), thresholds[f]) for f in feats]).alias("_bins"),
-        F.array(*[F.col(t).cast("double") for t in tgts]).alias("_ys"),
-        F.array(*[F.lit(float(init[i])) for i in tgt_idx]).alias("_pred"))
-    # Per-model constants travel as scalar subqueries (one array value each), so the
-    # generated code is the same in every iteration and each lookup is O(1).
-    tgt_value = spark.createDataFrame([([int(i) for i in tgt_idx],)], "t array<int>").select("t").scalar()
-    tgt_lit = F.col("_tgt")
-
-    def materialise(df: DataFrame) -> DataFrame:
-        path = scratch_path(spark, "boosting")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    state = materialise(state)
-    influence = np.zeros((m_count, f_count))
-    max_bins = max(len(v) for v in thresholds.values()) + 1
-    for it in range(n_trees):
-        sampled = uniform_from_key("_k", seed, f":bag:{it}") < F.lit(bag)
-        resid = F.transform(F.col("_pred"), lambda p, i: F.get(F.col("_ys"), F.get(tgt_lit, i)) - p)
-        rows = (state.where(F.col("_train") & sampled).withColumn("_tgt", tgt_value)
-                .select(array_to_vector(resid).alias("_r"), F.posexplode("_bins").alias("_f", "_b")))
-        cells = rows.groupBy("_f", "_b").agg(Summarizer.sum(F.col("_r")).alias("_s"),
-                                             F.count(F.lit(1)).alias("_n"))
-        s = np.zeros((f_count, max_bins, m_count))
-        n = np.zeros((f_count, max_bins))
-        for r in cells.select("_f", "_b", vector_to_array("_s").alias("_s"), "_n").collect():
-            s[r["_f"], r["_b"]] = r["_s"]
-            n[r["_f"], r["_b"]] = r["_n"]
-        tot_s, tot_n = s[0].sum(axis=0), n[0].sum()
-        if tot_n < 2 * min_leaf:
+    row = data.where(F.col("fold") > 0).agg(
+        *[F.percentile(F.col(f).cast("double"), probs).alias(f) for f in feats], *[F.avg(F.col(t).cast("double")).alias(f"_m_{t}") for t in tgts]).first()
+    init = np.array([row[f"_m_{t}"] or 0.0 for t in tgts])
+    groups = cell_sums(data, key, feats, tgts, {f: sorted(set(row[f] or [])) for f in feats}, init, n_bins, seed)
+    weights = np.zeros((len(feats) * n_bins, len(models)))
+    influence = np.zeros((len(models), len(feats)))
+    shape = (len(feats), n_bins, len(models))
+    for chosen in samples(n_trees, seed, bag):
+        together = sum(groups[g].pairs for g in chosen)
+        residuals = (sum(groups[g].sums for g in chosen)[:, of_target] - together @ weights).reshape(shape)
+        left_n = np.cumsum(np.diag(together).reshape(shape[:2]), axis=1)
+        left = np.cumsum(residuals, axis=1)
+        total_n, total = left_n[0, -1], left[0, -1]
+        right_n = total_n - left_n
+        allowed = (left_n >= min_leaf) & (right_n >= min_leaf)
+        if not allowed.any():
             continue
-        cs = np.cumsum(s, axis=1)[:, :-1, :]          # left sums for split after bin b
-        cn = np.cumsum(n, axis=1)[:, :-1]
-        rn = tot_n - cn
-        ok = (cn >= min_leaf) & (rn >= min_leaf)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = (cs ** 2 / cn[:, :, None] + (tot_s - cs) ** 2 / rn[:, :, None]
-                    - (tot_s ** 2 / tot_n)[None, None, :])
-        gain = np.where(ok[:, :, None], gain, -np.inf)
-        flat = gain.reshape(-1, m_count)
-        best = flat.argmax(axis=0)
-        best_gain = flat[best, np.arange(m_count)]
-        f_best, b_best = np.unravel_index(best, gain.shape[:2])
-        usable = np.isfinite(best_gain)
-        left = np.where(usable, cs[f_best, b_best, np.arange(m_count)] / np.maximum(cn[f_best, b_best], 1), 0.0)
-        right = np.where(usable, (tot_s - cs[f_best, b_best, np.arange(m_count)])
-                         / np.maximum(rn[f_best, b_best], 1), 0.0)
-        for m in np.where(usable)[0]:
-            influence[m, f_best[m]] += best_gain[m]
-        params = spark.createDataFrame(
-            [([int(v) for v in f_best], [int(v) for v in b_best], [float(v) for v in rate * left],
-              [float(v) for v in rate * right])],
-            "fl array<int>, bl array<int>, sl array<double>, sr array<double>")
-        state = state.withColumns({
-            "_fl": params.select("fl").scalar(), "_bl": params.select("bl").scalar(),
-            "_sl": params.select("sl").scalar(), "_sr": params.select("sr").scalar()})
-        fl, bl, step_l, step_r = F.col("_fl"), F.col("_bl"), F.col("_sl"), F.col("_sr")
-        state = state.withColumn("_pred", F.transform(
-            F.col("_pred"), lambda p, i: p + F.when(F.get(F.col("_bins"), F.get(fl, i)) <= F.get(bl, i),
-                                                    F.get(step_l, i)).otherwise(F.get(step_r, i)))
-        ).drop("_fl", "_bl", "_sl", "_sr")
-        if (it + 1) % materialise_every == 0:
-            state = materialise(state)
-    sq = F.transform(F.col("_pred"), lambda p, i: F.pow(F.get(F.col("_ys"), F.get(tgt_lit, i)) - p, 2))
-    sums = {r["_train"]: (np.array(r["_s"]), r["_n"]) for r in state.withColumn("_tgt", tgt_value).groupBy("_train").agg(
-        vector_to_array(Summarizer.sum(array_to_vector(sq))).alias("_s"), F.count(F.lit(1)).alias("_n")).collect()}
-    n_rows = {True: 0, False: 0}
-    err = {True: np.full(m_count, np.nan), False: np.full(m_count, np.nan)}
-    for flag, (v, cnt) in sums.items():
-        n_rows[flag] = cnt
-        err[flag] = v / cnt if cnt else np.full(m_count, np.nan)
-    test = data.where(F.col("fold") == 0)
-    tv = test.agg(*[F.var_pop(F.col(t).cast("double")).alias(t) for t in tgts]).first()
-    return BoostResult(models, err[True], err[False], {t: n_rows[True] for t in tgts},
-                       {t: n_rows[False] for t in tgts}, {t: tv[t] for t in tgts}, influence)
+        below, above = left / np.maximum(left_n, 1)[:, :, None], (total - left) / np.maximum(right_n, 1)[:, :, None]
+        gain = np.where(allowed[:, :, None], left * below + (total - left) * above - total ** 2 / total_n, -np.inf)
+        feature, cut = np.unravel_index(gain.reshape(-1, len(models)).argmax(axis=0), shape[:2])
+        influence[which, feature] += gain[feature, cut, which]
+        under = np.arange(n_bins)[:, None] <= cut
+        step = rate * np.where(under, below[feature, cut, which], above[feature, cut, which])
+        weights[feature * n_bins + np.arange(n_bins)[:, None], which] += step
+
+    def error(parts: Sequence[CellSums]) -> tuple[int, np.ndarray]:
+        n = sum(p.n for p in parts)
+        squares = sum(p.squares for p in parts)[of_target] - 2 * (sum(p.sums for p in parts)[:, of_target] * weights).sum(axis=0)
+        squares = squares + (weights * (sum(p.pairs for p in parts) @ weights)).sum(axis=0)
+        return n, np.maximum(squares, 0.0) / n if n else np.full(len(models), np.nan)
+
+    n_train, train_mse = error(groups[:GROUPS])
+    n_test, test_mse = error(groups[GROUPS:])
+    spread = data.where(F.col("fold") == 0).agg(*[F.var_pop(F.col(t).cast("double")).alias(t) for t in tgts]).first()
+    return BoostResult(models, train_mse, test_mse, {t: n_train for t in tgts}, {t: n_test for t in tgts}, {t: spread[t] for t in tgts}, influence)

@@ -26,7 +26,7 @@ from quarry.operators.rows import exact_split
 from quarry.plans.inequality import PCR_COMPONENTS, PLS_COMPONENTS
 from quarry.plans.panel import PREDICTORS, TARGETS, complete_panel, imputation_table, join_model_table, parse_panel
 from quarry.plans.speeches import dictionary_counts
-from quarry.session import content_key, output_path, reuse_or_write, work_dir
+from quarry.session import content_key, output_path, reuse_or_write
 from quarry.sources.corpus import corpus
 from quarry.sources.tables import read_table
 from quarry.sources.writers import write_table
@@ -318,34 +318,10 @@ BOOST_TREES = 1000
 
 
 def _sweep(rows: DataFrame, rates: Sequence[float], n_trees: int):
-    """Boosted-stump sweep over all targets and rates.  Its results are stored under
-    a fingerprint of the study rows and the sweep settings, so the jobs that need
-    the same sweep (tuning, the refit, importances, the study table) share one."""
-    from quarry.models.boosting import BoostResult, boost_stumps
-    spark = rows.sparkSession
+    """Boosted stumps for all targets and rates, from one pass over the study rows."""
+    from quarry.models.boosting import boost_stumps
     complete = rows.where(F.greatest(*[F.col(p).isNull() for p in PREDICTORS + TARGETS]) == F.lit(False))
-    key = content_key(complete) + f"-{n_trees}-{len(rates)}-{min(rates):.3g}-{max(rates):.3g}-{SEED}"
-    path = f"{work_dir(spark)}/quarry/boosting_sweeps/{key}"
-    computed = {}
-
-    def build() -> DataFrame:
-        res = boost_stumps(complete, "doc_id", PREDICTORS, TARGETS, rates, n_trees, seed=SEED, bag=0.5, min_leaf=10)
-        computed["res"] = res
-        out = [(i, t, float(r), float(res.train_mse[i]), float(res.test_mse[i]),
-                [float(v) for v in res.influence[i]], int(res.n_train[t]), int(res.n_test[t]),
-                None if res.test_var[t] is None else float(res.test_var[t]))
-               for i, (t, r) in enumerate(res.models)]
-        return spark.createDataFrame(out, "i int, target string, rate double, train_mse double, test_mse double, "
-                                          "influence array<double>, n_train bigint, n_test bigint, test_var double")
-
-    stored = reuse_or_write(spark, path, build)
-    if "res" in computed:
-        return computed["res"]
-    got = sorted(stored.collect(), key=lambda r: r["i"])  # one row per (target, rate) model
-    return BoostResult([(r["target"], r["rate"]) for r in got], np.array([r["train_mse"] for r in got]),
-                       np.array([r["test_mse"] for r in got]), {r["target"]: r["n_train"] for r in got},
-                       {r["target"]: r["n_test"] for r in got}, {r["target"]: r["test_var"] for r in got},
-                       np.array([r["influence"] for r in got]))
+    return boost_stumps(complete, "doc_id", PREDICTORS, TARGETS, rates, n_trees, seed=SEED, bag=0.5, min_leaf=10)
 
 
 def _best_rates(res) -> dict:
