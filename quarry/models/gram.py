@@ -40,9 +40,16 @@ class Moments:
         return self.sums[self.idx(cols)] / self.n
 
     def scatter(self, a: Sequence[str], b: Sequence[str]) -> np.ndarray:
-        """Centred cross-product sums: sum (a - mean a)(b - mean b)."""
+        """Centred cross-product sums: sum (a - mean a)(b - mean b); exactly 0 for a constant column."""
         ia, ib = self.idx(a), self.idx(b)
-        return self.cross[np.ix_(ia, ib)] - np.outer(self.sums[ia], self.sums[ib]) / self.n
+        centred = self.cross[np.ix_(ia, ib)] - np.outer(self.sums[ia], self.sums[ib]) / self.n
+        return np.where(np.outer(self.varies[ia], self.varies[ib]), centred, 0.0)
+
+    @property
+    def varies(self) -> np.ndarray:
+        """Which columns vary: their scatter exceeds the rounding error of their squares."""
+        squares = np.diag(self.cross)
+        return squares - self.sums ** 2 / self.n > 1e-11 * squares
 
 
 def gram(df: DataFrame, columns: Sequence[str], group_col: str | None = None) -> dict:

@@ -101,19 +101,21 @@ def _draw(long: DataFrame, key: str, seed: int, sweep: int, buckets: int) -> Dat
     b = F.when(width > 0, F.least(F.floor((F.col("_pred") - F.col("_lo")) / width), F.lit(buckets - 1))) \
         .otherwise(F.lit(0)).cast("int")
     scored = scored.withColumn("_b", b).drop("_lo", "_hi")
-    donors = scored.where("_o")
-    w_b = Window.partitionBy(*grp, "_b")
-    edges = donors.withColumn("_mn", F.min("_pred").over(w_b)).withColumn("_mx", F.max("_pred").over(w_b))
-    # Edge donors of each bucket, copied into the adjacent buckets.
-    copies = (edges.where(F.col("_pred") == F.col("_mx")).withColumn("_b", F.col("_b") + 1)
-              .unionByName(edges.where(F.col("_pred") == F.col("_mn")).withColumn("_b", F.col("_b") - 1))
-              .drop("_mn", "_mx").withColumn(key, F.lit(None).cast(long.schema[key].dataType)))
+    # The last donor below and the first one above each bucket come from a table of one row per
+    # bucket, so the fills are the same for any number of buckets.
+    donor = F.when(F.col("_o"), F.struct("_pred", "_v"))
+    ends = scored.groupBy(*grp, "_b").agg(F.max(donor).alias("_hi"), F.min(donor).alias("_lo"))
+    along = Window.partitionBy(*grp).orderBy("_b")
+    below = F.last("_hi", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    above = F.first("_lo", ignorenulls=True).over(along.rowsBetween(1, Window.unboundedFollowing))
+    copies = (ends.withColumns({"_below": below, "_above": above}).select(*grp, "_b", F.explode(F.array("_below", "_above")).alias("_d")).where("_d is not null")
+              .select(*grp, "_b", "_d._pred", "_d._v", F.lit(True).alias("_o"), F.lit(None).cast(long.schema[key].dataType).alias(key)))
     both = scored.unionByName(copies)
     # Nearest donor below and above: the last donor seen when scanning up, and when
     # scanning down.  Both are running frames, linear in the bucket size.
-    up = Window.partitionBy(*grp, "_b").orderBy(F.col("_pred").asc(), F.col("_o").desc()) \
+    up = Window.partitionBy(*grp, "_b").orderBy(F.col("_pred").asc(), F.col("_o").desc(), F.col("_v").asc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    down = Window.partitionBy(*grp, "_b").orderBy(F.col("_pred").desc(), F.col("_o").desc()) \
+    down = Window.partitionBy(*grp, "_b").orderBy(F.col("_pred").desc(), F.col("_o").desc(), F.col("_v").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     dv = F.when(F.col("_o"), F.col("_v"))
     dp = F.when(F.col("_o"), F.col("_pred"))

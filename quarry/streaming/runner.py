@@ -10,14 +10,13 @@ from quarry.sources.tables import SCHEMAS
 
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
                  schema: StructType | None = None) -> DataFrame:
-    """Stream of the Parquet files of one table in ``folder`` (files named
-    ``<table>*.parquet``), oldest first, with the table's declared schema."""
+    """Stream of one table in ``folder``, oldest files first, with the table's declared schema.
+    The table is all files named ``<table>*.parquet`` and all files in folders of such a name."""
     reader = (spark.readStream.schema(schema or SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet")
               .option("latestFirst", "false"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def run_available(query_builder) -> None:

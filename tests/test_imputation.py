@@ -43,3 +43,9 @@ def test_completed_panel_keeps_observed(panel, imputed):
     joined = panel.alias("a").join(done.alias("b"), ["country_code", "year"])
     for v in PANEL_VARIABLES:
         assert joined.where(F.col(f"a.{v}").isNotNull() & (F.col(f"a.{v}") != F.col(f"b.{v}"))).count() == 0
+
+
+def test_fills_do_not_depend_on_the_number_of_buckets(panel):
+    one, many = (multiple_imputation(panel, ["country_code", "year"], PANEL_VARIABLES, m=1, sweeps=1, seed=3, buckets=b) for b in (1, 50))
+    assert many.where("value is null").count() == 0
+    assert one.exceptAll(many).count() == 0 and one.count() == many.count()

@@ -104,3 +104,11 @@ def test_subset_criteria_shape(spark, data_root):
     for t in TARGETS:
         rows = [r for r in out if r.target == t]
         assert any(r.in_band for r in rows)
+
+
+def test_a_constant_predictor_has_no_scatter(spark):
+    from quarry.models.gram import gram
+    rows = [(23.7, 7.7, float(i), float(i % 7)) for i in range(1000)]
+    moments = gram(spark.createDataFrame(rows, "a double, b double, x double, y double"), ["a", "b", "x", "y"])[None]
+    scatter = moments.scatter(["a", "b", "x"], ["a", "b", "x"])
+    assert (scatter[:2] == 0).all() and (scatter[:, :2] == 0).all() and scatter[2, 2] > 0
