@@ -49,6 +49,18 @@ def listing_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.groupBy("property_type", "bedrooms", "bathrooms").agg(F.count(F.lit(1)).alias("n"))
 
 
+def listing_host_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How concentrated hosting is: hosts and listings by the host's number of listings, in bands
+    1, 2 to 3, 4 to 7 and so on."""
+    hosts = _listings(spark, tables_dir).groupBy("host_id").agg(F.count(F.lit(1)).alias("size"))
+    low = F.expr("shiftleft(1L, length(bin(size)) - 1)")
+    bands = hosts.groupBy(low.alias("min_listings")).agg(F.count(F.lit(1)).alias("n_hosts"), F.sum("size").alias("n_listings"))
+    total = hosts.agg(F.sum("size").alias("total"))
+    return bands.crossJoin(F.broadcast(total)).select(  # one row
+        "min_listings", (2 * F.col("min_listings") - 1).alias("max_listings"), "n_hosts", "n_listings",
+        (F.col("n_listings") / F.col("total")).alias("listing_share"))
+
+
 # DuckDB statements of the listing jobs, over a view named listings.
 LISTING_PRICES_SQL = """
 SELECT neighbourhood, price, count(*) AS n FROM listings WHERE neighbourhood IS NOT NULL GROUP BY 1, 2

@@ -128,6 +128,15 @@ def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_movie_rating_stats(valid_ratings(_ratings(spark, tables_dir)))
 
 
+def rating_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct movies and the span of UTC dates that each user rated on, to find heavy raters."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("rated_at") / 86400).cast("int"))
+    users = (valid_ratings(_ratings(spark, tables_dir)).groupBy("user_id", "movie_id")
+             .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_movies"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")))
+    return users.withColumn("span_days", F.date_diff("last_day", "first_day"))
+
+
 def rating_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _ratings(spark, tables_dir)
     return (raw.where(F.col("rating").isNotNull()).groupBy("rating")
