@@ -2,15 +2,14 @@
 
 Every job that writes a table, a checkpoint or stream state writes it below the
 folder named by ``spark.checkpoint.dir``.  On a cluster that setting points at
-shared storage, so written tables survive the loss of any executor.  Only when
-the setting is absent (a local test session) is a fresh local folder created.
+shared storage, so written tables survive the loss of any executor.  Without the
+setting, a folder below the session's warehouse is used, which executors share too.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +29,7 @@ def work_dir(spark: SparkSession) -> str:
         if current:
             base = current
     if not base:
-        base = tempfile.mkdtemp(prefix="quarry-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/quarry-work"
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
