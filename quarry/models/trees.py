@@ -12,6 +12,7 @@ tree scores as one nested CASE expression inside the JVM.
 from __future__ import annotations
 
 import heapq
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import scratch_path
+
 FEATURES = "features"
 
 
@@ -28,12 +31,13 @@ def assemble(df: DataFrame, columns: Sequence[str], out: str = FEATURES) -> Data
     return VectorAssembler(inputCols=list(columns), outputCol=out).transform(df)
 
 
-def forest(num_trees: int, seed: int = 42, max_depth: int = 16, max_bins: int = 128,
+def forest(num_trees: int, seed: int = 42, max_depth: int = 30, max_bins: int = 128,
            subset: str = "all", label: str = "label") -> RandomForestRegressor:
+    """A forest of fully grown trees, each on a bootstrap sample of the rows (30 is MLlib's deepest level)."""
     return RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=num_trees,
                                  featureSubsetStrategy=subset, maxDepth=max_depth, maxBins=max_bins,
                                  minInstancesPerNode=1, bootstrap=True, subsamplingRate=1.0, seed=seed,
-                                 maxMemoryInMB=512)
+                                 maxMemoryInMB=1024)
 
 
 def deep_tree(max_depth: int = 30, max_bins: int = 1024, label: str = "label") -> DecisionTreeRegressor:
@@ -103,9 +107,35 @@ def tree_expression(nodes: dict[int, Node], kept: set[int], feature_cols: Sequen
     return build(root)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Training input with at least one partition per core.  MLlib tree learners
-    aggregate per partition at every level, so a small input read from one file
-    would otherwise train on a single core; large inputs keep their partitioning."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def spread(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
+    """Training input in partitions that depend on the rows alone.
+
+    MLlib draws its samples per partition, so the same rows and seed give the same
+    forest on a cluster of any size.  A small table still trains on several cores."""
+    partitions = max(8, math.ceil(df.count() / rows_per_partition))
+    return df.repartition(partitions, "label", FEATURES).sortWithinPartitions("label", F.xxhash64(FEATURES))
+
+
+def boost(rows: DataFrame, train: Column, trees: int = 100, depth: int = 6, rate: float = 0.3,
+          penalty: float = 1.0, stored_every: int = 5) -> DataFrame:
+    """``rows`` (``label``, ``features``) with the ``prediction`` of squared-error boosting.
+
+    Each tree is fitted to what the ones before it left over in the ``train`` rows.  A leaf of n
+    rows adds ``rate`` times the sum of their residuals over n + ``penalty``: an L2 term on its weight.
+    Only the at most 2 ** ``depth`` leaf sums of a tree reach the driver.  The predictions are
+    written to the work folder every few trees, which keeps the lineage short."""
+    start = rows.where(train).agg(F.avg("label")).first()[0]
+    state = rows.withColumn("prediction", F.lit(start))
+    learner = DecisionTreeRegressor(featuresCol=FEATURES, labelCol="_left", predictionCol="_mean", leafCol="_leaf",
+                                    maxDepth=depth, maxBins=128, seed=1)
+    for k in range(1, trees + 1):
+        state = state.withColumn("_left", F.col("label") - F.col("prediction"))
+        scored = learner.fit(state.where(train)).transform(state)
+        leaves = scored.where(train).groupBy("_leaf").agg(F.sum("_left").alias("s"), F.count(F.lit(1)).alias("n")).collect()
+        weights = F.create_map(*[F.lit(x) for r in leaves for x in (r["_leaf"], rate * r["s"] / (r["n"] + penalty))])
+        state = scored.withColumn("prediction", F.col("prediction") + weights[F.col("_leaf")]).drop("_left", "_leaf", "_mean")
+        if k % stored_every == 0 or k == trees:
+            path = scratch_path(rows.sparkSession, "boosted-rows")
+            state.write.parquet(path)
+            state = rows.sparkSession.read.parquet(path)
+    return state

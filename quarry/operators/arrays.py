@@ -44,7 +44,24 @@ def position_means(df: DataFrame, arr_col: str) -> DataFrame:
     all elements together (n = number of elements)."""
     exploded = df.select(F.posexplode(as_double_array(F.col(arr_col))).alias("position", "x"))
     per_pos = exploded.groupBy(F.col("position").cast("int").alias("position")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.sum("x").alias("total"))
-    overall = exploded.agg(F.lit(-1).alias("position"), F.count(F.lit(1)).alias("n"),
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.sum("x").alias("total"))
+    overall = exploded.agg(F.lit(-1).alias("position"), F.count("x").alias("n"),
                            F.avg("x").alias("mean"), F.sum("x").alias("total"))
     return per_pos.unionByName(overall)
+
+
+def standardized_positions(df: DataFrame, key: str, arr_col: str, out: str = "scaled") -> DataFrame:
+    """``key`` and the vector with each element centred and scaled by its position's mean and sample deviation.
+
+    Null and non-finite elements count nowhere and become null, as do all elements of a
+    position whose finite ones are equal."""
+    arr = F.transform(as_double_array(F.col(arr_col)), lambda x: F.when(F.abs(x) < float("inf"), x))
+    stats = df.select(F.posexplode(arr).alias("position", "x")).groupBy("position").agg(
+        F.avg("x").alias("mean"), F.when(F.min("x") < F.max("x"), F.stddev_samp("x")).alias("sd"))
+    # One row with an entry per position; positions have no gaps, so the index is the position.
+    row = stats.agg(F.sort_array(F.collect_list(F.struct("position", "mean", "sd"))).alias("_stats"))
+
+    def scale(x: Column, i: Column) -> Column:
+        at = F.get(F.col("_stats"), i)
+        return (x - at["mean"]) / at["sd"]
+    return df.crossJoin(F.broadcast(row)).select(key, F.transform(arr, scale).alias(out))

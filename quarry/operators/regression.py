@@ -26,19 +26,22 @@ def simple_fit_sums(df: DataFrame, group_cols: Sequence[str], x: str = "x", y: s
         F.regr_syy(yc, xc).alias("syy"), F.regr_sxy(yc, xc).alias("sxy"))
 
 
-def simple_fit_stats(sums: DataFrame) -> DataFrame:
+def simple_fit_stats(sums: DataFrame, fit_constant_outcome: bool = False) -> DataFrame:
     """Adds the fitted line and its inference to ``simple_fit_sums`` output.
 
     Everything is null for n < 3 or a constant variable; the interval for r
-    needs n >= 4."""
+    needs n >= 4.  With ``fit_constant_outcome``, a constant y gets its flat line:
+    slope 0, no residuals, and null for r and the statistics that divide by them."""
     n, sxx, syy, sxy = F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")
-    ok = (n >= 3) & (sxx > 0) & (syy > 0)
+    ok = (n >= 3) & (sxx > 0)
+    if not fit_constant_outcome:
+        ok = ok & (syy > 0)
     nd = n.cast("double")
     slope = sxy / sxx
     intercept = F.col("ybar") - slope * F.col("xbar")
     rss = F.greatest(syy - sxy * sxy / sxx, F.lit(0.0))
     sigma2 = rss / (nd - 2)
-    r = F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+    r = F.when(syy > 0, F.least(F.greatest(F.try_divide(sxy, F.sqrt(sxx * syy)), F.lit(-1.0)), F.lit(1.0)))
     slope_se = F.sqrt(sigma2 / sxx)
     intercept_se = F.sqrt(sigma2 * (F.lit(1.0) / nd + F.col("xbar") * F.col("xbar") / sxx))
     t = F.try_divide(slope, slope_se)

@@ -3,7 +3,8 @@
 Each target (poverty, gini, income share) is fitted on its complete rows, those
 where it and all eight predictors are present.  The fits need only the Gram
 moments of the nine columns, one distributed aggregate per target; the small
-solves run on the driver and the results come back as tidy tables.
+solves run on the driver and the results come back as tidy tables.  A target without
+complete rows keeps its rows in every table, with null statistics.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from quarry.models.linear import forward_path, lasso, pcr, pls, ridge
 from quarry.plans.panel import PREDICTORS, TARGETS, model_rows
 
 INTERCEPT = "(intercept)"
+TERMS = [INTERCEPT, *PREDICTORS]
 PCR_COMPONENTS = {"poverty": 6, "gini": 2, "income_share": 3}
 PLS_COMPONENTS = {"poverty": 2, "gini": 1, "income_share": 1}
 PENALTY = 0.1
@@ -48,11 +50,12 @@ def ols_multiple(spark: SparkSession, tables_dir: str) -> DataFrame:
     for target in TARGETS:
         m = moments[target]
         if m.n == 0:
+            rows += [(target, term, 0, None, None, None, None) for term in TERMS]
             continue
         fit = ols(m, PREDICTORS, target)
         dof = m.n - fit.rank
         est = [fit.intercept] + list(fit.coef)
-        for i, term in enumerate([INTERCEPT] + PREDICTORS):
+        for i, term in enumerate(TERMS):
             e = _f(est[i])
             se = _f(math.sqrt(fit.cov[i, i])) if fit.cov is not None and e is not None and fit.cov[i, i] >= 0 else None
             t = _f(e / se) if e is not None and se else None
@@ -67,13 +70,13 @@ def _forward(df: DataFrame):
     moments = all_target_moments(df)
     for target in TARGETS:
         m = moments[target]
-        if m.n > 0:
-            out[target] = (m, forward_path(m, PREDICTORS, target))
+        nothing = [(k, p, math.nan) for k, p in enumerate(PREDICTORS, 1)]
+        out[target] = (m, forward_path(m, PREDICTORS, target) if m.n else nothing)
     return out
 
 
 def forward_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = [(t, size, added, float(rss), int(m.n))
+    rows = [(t, size, added, _f(rss), int(m.n))
             for t, (m, path) in _forward(model_rows(spark, tables_dir)).items() for size, added, rss in path]
     return spark.createDataFrame(rows, "target string, size int, added string, rss double, n bigint")
 
@@ -82,7 +85,7 @@ def subset_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
     for target, (m, path) in _forward(model_rows(spark, tables_dir)).items():
         n = m.n
-        tss = float(m.scatter([target], [target])[0, 0])
+        tss = float(m.scatter([target], [target])[0, 0]) if n else math.nan
         full = path[-1][2]
         s2 = full / (n - 9) if n > 9 else float("nan")
         stats = []
@@ -96,7 +99,7 @@ def subset_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
         ok = adjs[~np.isnan(adjs)]
         band = (ok.max() - 0.2 * np.std(ok, ddof=1)) if len(ok) > 1 else (ok.max() if len(ok) else np.nan)
         for d, rss, r2, adj, cp, bic in stats:
-            rows.append((target, d, float(rss), _f(r2), _f(adj), _f(cp), _f(bic),
+            rows.append((target, d, _f(rss), _f(r2), _f(adj), _f(cp), _f(bic),
                          bool(not math.isnan(adj) and adj >= band)))
     return spark.createDataFrame(rows, "target string, size int, rss double, r2 double, adj_r2 double, "
                                        "cp double, bic double, in_band boolean")
@@ -108,6 +111,7 @@ def penalized_coefficients(spark: SparkSession, tables_dir: str, lam: float = PE
     for target in TARGETS:
         m = moments[target]
         if m.n == 0:
+            rows += [(target, penalty, term, None) for penalty in ("ridge", "lasso") for term in TERMS]
             continue
         for name, fit in (("ridge", ridge(m, PREDICTORS, target, lam)), ("lasso", lasso(m, PREDICTORS, target, lam))):
             rows.append((target, name, INTERCEPT, _f(fit.intercept)))
@@ -120,9 +124,10 @@ def _components(spark: SparkSession, tables_dir: str, method, counts: dict) -> D
     rows = []
     for target in TARGETS:
         m = moments[target]
+        k = counts[target]
         if m.n == 0:
+            rows += [(target, term, k, None) for term in TERMS]
             continue
-        k = counts[target]
         fit = method(m, PREDICTORS, target, k)
         rows.append((target, INTERCEPT, k, _f(fit.intercept)))
         rows += [(target, p, k, _f(b)) for p, b in zip(PREDICTORS, fit.coef)]

@@ -61,6 +61,24 @@ def listing_host_concentration(spark: SparkSession, tables_dir: str) -> DataFram
         (F.col("n_listings") / F.col("total")).alias("listing_share"))
 
 
+def neighbourhood_price_guide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a night costs in each neighbourhood by room type.  Neighbourhoods are the same when only
+    case or outer spaces differ.  Rows are counted per price first, so the median of a large
+    neighbourhood merges its distinct prices only."""
+    name = F.lower(F.trim("neighbourhood"))
+    priced = _listings(spark, tables_dir).where((name != "") & (F.abs("price") < float("inf")))
+    prices = priced.groupBy(name.alias("neighbourhood"), "room_type", "price").agg(F.count(F.lit(1)).alias("n"))
+    return prices.groupBy("neighbourhood", "room_type").agg(
+        F.sum("n").alias("n_listings"), (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("mean_price"),
+        F.percentile("price", 0.5, F.col("n")).alias("median_price"))
+
+
+NEIGHBOURHOOD_PRICE_GUIDE_SQL = """
+SELECT lower(trim(neighbourhood)) AS neighbourhood, room_type, count(*) AS n_listings, avg(price) AS mean_price,
+  median(price) AS median_price
+FROM listings WHERE trim(neighbourhood) <> '' AND isfinite(price) GROUP BY 1, 2
+"""
+
 # DuckDB statements of the listing jobs, over a view named listings.
 LISTING_PRICES_SQL = """
 SELECT neighbourhood, price, count(*) AS n FROM listings WHERE neighbourhood IS NOT NULL GROUP BY 1, 2

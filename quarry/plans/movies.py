@@ -34,12 +34,15 @@ def rating_problem(c_user="user_id", c_movie="movie_id", c_rating="rating", c_ti
             .when(t <= 0, F.lit("bad_time")))
 
 
+def is_valid_rating() -> Column:
+    r, t = F.col("rating"), F.col("rated_at")
+    return (F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & r.isNotNull()
+            & t.isNotNull() & (r > 0) & (r <= 5) & (t > 0))
+
+
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """Distinct valid rating rows (the four raw columns)."""
-    r, t = F.col("rating"), F.col("rated_at")
-    ok = (F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & r.isNotNull()
-          & t.isNotNull() & (r > 0) & (r <= 5) & (t > 0))
-    return ratings.select(*RATING_COLUMNS).where(ok).distinct()
+    return ratings.select(*RATING_COLUMNS).where(is_valid_rating()).distinct()
 
 
 def complete_tags(tags: DataFrame) -> DataFrame:
@@ -225,12 +228,39 @@ def movie_tag_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         "movie_id", "title", "genres", "user_id", "tag", epoch_to_timestamp("tagged_at").alias("tagged_at"))
 
 
+def movie_activity_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What users did with movies and when: ratings and tags in one log."""
+    who = ["user_id", "movie_id"]
+    rated = valid_ratings(_ratings(spark, tables_dir)).select(
+        *who, epoch_to_timestamp("rated_at").alias("happened_at"), F.lit("rating").alias("kind"), "rating")
+    tagged = complete_tags(_tags(spark, tables_dir)).select(
+        *who, epoch_to_timestamp("tagged_at").alias("happened_at"), F.lit("tag").alias("kind"), "tag")
+    return rated.unionByName(tagged, allowMissingColumns=True)
+
+
+def movie_duplicate_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One entry for each movie that the catalogue lists under several ids, with genres and ratings pooled.
+
+    Titles are the same when only case or outer spaces differ; movies without a title stay apart."""
+    name = F.lower(F.trim(F.coalesce("title", F.lit(""))))
+    movies = _movies(spark, tables_dir).withColumns({"name": name, "apart": F.when(name == "", F.col("movie_id"))})
+    per_movie = (valid_ratings(_ratings(spark, tables_dir)).groupBy("movie_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
+    ids = movies.groupBy("name", "apart", "movie_id").agg(F.min("title").alias("title"), F.collect_set(genre_list(F.col("genres"))).alias("genres"))
+    genres = F.array_sort(F.array_distinct(F.flatten(F.flatten(F.collect_list("genres")))))
+    return (ids.join(per_movie, "movie_id", "left").groupBy("name", "apart").agg(
+        F.min("movie_id").alias("movie_id"), F.min_by("title", "movie_id").alias("title"),
+        F.array_sort(F.collect_set("movie_id")).alias("movie_ids"), genres.alias("genres"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("avg_rating"))
+        .drop("name", "apart"))
+
+
 def rated_and_tagged_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Membership of each movie id in the rated and tagged sets, by one union and
-    one partially aggregated group-by instead of a full outer join."""
-    rated = (valid_ratings(_ratings(spark, tables_dir)).select("movie_id")
+    one partially aggregated group-by.  Repeated rows change no flag, so they stay."""
+    rated = (_ratings(spark, tables_dir).where(is_valid_rating()).select("movie_id")
              .withColumns({"rated": F.lit(True), "tagged": F.lit(False)}))
-    tagged = (complete_tags(_tags(spark, tables_dir)).select("movie_id")
+    tagged = (_tags(spark, tables_dir).select(*TAG_COLUMNS).na.drop().select("movie_id")
               .withColumns({"rated": F.lit(False), "tagged": F.lit(True)}))
     return rated.unionByName(tagged).groupBy("movie_id").agg(
         F.bool_or("rated").alias("rated"), F.bool_or("tagged").alias("tagged"))

@@ -13,15 +13,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import to_number
+from quarry.functions.distributions import t_p_value
+from quarry.functions.stats import sample_sd
 from quarry.operators.regression import long_pairs, simple_fit_stats, simple_fit_sums
 from quarry.session import output_path
+from quarry.sources.csv import read_raw_csv
 from quarry.sources.headers import with_repaired_names
-from quarry.sources.tables import SURVEY_SCORE_COLUMNS, read_table
+from quarry.sources.tables import SCHEMAS, SURVEY_SCORE_COLUMNS, read_table
 from quarry.sources.writers import write_table
 
 OUTCOMES = ["rosenberg_2diff", "qualifications"]
 EXPOSURES = ["number_attended", "minutes", "outcomes"]
 
+#: Each measure's column in the first and in the later questionnaire.
+SCORES = {
+    "rosenberg": ("rosenberg_base", "rosenberg_2nd"),
+    **{area: (f"outcome_{area}base", f"outcome_{area}2nd") for area in ("make", "hope", "well", "edu", "com", "cho")},
+    "star": ("outcome_start", "outcome_final"),
+}
+
+#: Columns of the raw survey export with a header of their own, by repaired name.
+EXPORT_HEADERS = {"rosenberg_base": "Rosenberg_Questionnaire", "outcome_makebase": "Outcome_Star__Youth_Star_"}
+#: The blank headers, numbered from 0, over the other survey columns in table order.
+EXPORT_BLANKS = [1, 3, 4, 5, 8, 14, 16, 18, 20, 22, 25, 26, 29, 30, 33, 34, 37, 38, 41, 42, 45, 46, 47, 48, 50]
+
 
 def clean_gender(c: Column) -> Column:
     g = F.lower(F.trim(c))
@@ -76,13 +91,14 @@ def survey_attendance_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
                        output_path(spark, "survey_attendance_clean", tables_dir, "participants"))
 
 
-def _fits(clean: DataFrame, outcomes=OUTCOMES, exposures=EXPOSURES) -> DataFrame:
-    return simple_fit_stats(simple_fit_sums(long_pairs(clean, outcomes, exposures), ["outcome", "exposure"]))
+def _fits(clean: DataFrame, outcomes=OUTCOMES, exposures=EXPOSURES, fit_constant_outcome: bool = True) -> DataFrame:
+    return simple_fit_stats(simple_fit_sums(long_pairs(clean, outcomes, exposures), ["outcome", "exposure"]),
+                            fit_constant_outcome)
 
 
 def programme_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = survey_attendance_clean(spark, tables_dir)
-    fits = _fits(clean)
+    fits = _fits(clean, fit_constant_outcome=False)
     out = fits.select("outcome", "exposure", "n", "r", "t", "df", "p_value", "conf_low", "conf_high",
                       "intercept", "slope", "slope_se", "r2")
     return write_table(out, output_path(spark, "programme_evaluation", tables_dir, "tests"))
@@ -124,7 +140,6 @@ def regression_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.lit(None).cast("double").alias("std_error"), F.lit(None).cast("double").alias("p_value")),
         F.struct(F.lit("adj_r2").alias("term"), F.col("adj_r2").alias("estimate"),
                  F.lit(None).cast("double").alias("std_error"), F.lit(None).cast("double").alias("p_value")))
-    from quarry.functions.distributions import t_p_value
     with_p = fits.withColumn("_icpt_p", t_p_value(icpt_t, F.col("df")))
     return (with_p.select(model.alias("model"), "outcome", F.explode(rows).alias("r"))
             .select("model", "outcome", "r.term", "r.estimate", "r.std_error", "r.p_value"))
@@ -146,10 +161,35 @@ def participant_scatter_points(spark: SparkSession, tables_dir: str) -> DataFram
     return long_pairs(_clean(spark, tables_dir), OUTCOMES, EXPOSURES, carry=["gender"])
 
 
-def survey_header_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The survey export with usable, unique column names (blank, repeated and
-    punctuated headers repaired) so columns can then be chosen by position."""
-    return with_repaired_names(read_table(spark, tables_dir, "survey_responses"))
+def programme_score_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether scores improved from the first to the later questionnaire: a paired t test per measure.
+
+    One aggregate covers all measures, so each has its row even without answers."""
+    def summary(measure: str, before: str, after: str) -> Column:
+        both = F.col(before).isNotNull() & F.col(after).isNotNull()
+        b, a = F.when(both, F.col(before).cast("double")), F.when(both, F.col(after).cast("double"))
+        return F.struct(F.lit(measure).alias("measure"), F.count(b).alias("n"), F.avg(b).alias("mean_before"),
+                        F.avg(a).alias("mean_after"), F.avg(a - b).alias("mean_change"), sample_sd(a - b).alias("sd_change"),
+                        (F.min(a - b) < F.max(a - b)).alias("varies"))
+
+    wide = _clean(spark, tables_dir).agg(F.array(*[summary(m, *columns) for m, columns in SCORES.items()]).alias("m"))
+    t = F.when(F.col("varies"), F.try_divide(F.col("mean_change"), F.col("sd_change") / F.sqrt(F.col("n").cast("double"))))
+    return (wide.select(F.inline("m")).withColumn("t", t).withColumn("p_value", t_p_value(F.col("t"), F.col("n") - 1))
+            .drop("varies"))
+
+
+def survey_export(spark: SparkSession, path: str) -> DataFrame:
+    """A raw survey export with usable, unique column names (blank, repeated and
+    punctuated headers repaired) so columns can then be chosen."""
+    return with_repaired_names(read_raw_csv(spark, path))
+
+
+def load_survey_export(spark: SparkSession, path: str) -> DataFrame:
+    """The filled columns of a raw survey export, named as in ``survey_responses``."""
+    columns = SCHEMAS["survey_responses"].fieldNames()
+    blanks = dict(zip([c for c in columns if c not in EXPORT_HEADERS], EXPORT_BLANKS))
+    repaired = EXPORT_HEADERS | {c: f"X_{k}" for c, k in blanks.items()}
+    return survey_export(spark, path).select(*[F.col(repaired[c]).alias(c) for c in columns])
 
 
 # DuckDB statement of the cleaned participant table, over views survey_responses and attendance.

@@ -8,7 +8,7 @@ breaks.  Large exports are written as a folder of part files by the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 _OPTIONS = {
@@ -21,6 +21,8 @@ _OPTIONS = {
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -29,9 +31,17 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    opts = dict(_OPTIONS)
+    return _reader(spark).schema(schema).csv(path)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a headed file as text, under the file's own headers.  Spark names a column
+    without a header ``_c`` and its position; such names become blank again."""
+    raw = _reader(spark).csv(path)
+    return raw.toDF(*["" if name == f"_c{i}" else name for i, name in enumerate(raw.columns)])
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
     # An unquoted empty field is null; a quoted one ("") is the empty string.
-    opts["nullValue"] = "\u0000"
-    opts["emptyValue"] = ""
-    return (spark.read.schema(schema).options(**opts).option("multiLine", "true")
-            .option("mode", "FAILFAST").csv(path))
+    options = _OPTIONS | {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+    return spark.read.options(**options)
