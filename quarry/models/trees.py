@@ -37,7 +37,7 @@ def forest(num_trees: int, seed: int = 42, max_depth: int = 30, max_bins: int =
     return RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=num_trees,
                                  featureSubsetStrategy=subset, maxDepth=max_depth, maxBins=max_bins,
                                  minInstancesPerNode=1, bootstrap=True, subsamplingRate=1.0, seed=seed,
-                                 maxMemoryInMB=1024)
+                                 maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 def deep_tree(max_depth: int = 30, max_bins: int = 1024, label: str = "label") -> DecisionTreeRegressor:
