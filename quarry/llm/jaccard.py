@@ -108,15 +108,20 @@ def agreeing(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "left", "right").mapInArrow(keep, "a long, b long")
 
 
+def keyed(sets: DataFrame) -> DataFrame:
+    """``set_key, band``: the ``BANDS`` keys of every set."""
+    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * 2 * ROWS + 1, F.lit(2 * ROWS))))
+    return sets.select("set_key", F.explode(keys).alias("band"))
+
+
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of distinct sets that may be similar.
 
     In each band, all sets with the same key are paired with two of them: the first by a hash that is
     the same in all bands, which keeps the pairs of a large group few, and the last by one that
     differs, so that over the bands a member meets several others.  This is linear in the size
-    of a bucket, however common its key."""
-    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * 2 * ROWS + 1, F.lit(2 * ROWS))))
-    bands = sets.select("set_key", F.explode(keys).alias("band"))
+    of a bucket, however common its key.  ``missed_links`` adds what the two did not connect."""
+    bands = keyed(sets)
     fixed, varied = (F.struct(F.xxhash64(*by).alias("o"), F.col("set_key").alias("k")) for by in (["set_key"], ["set_key", "band"]))
     heads = (bands.groupBy("band").agg(F.min(fixed).alias("first"), F.max(varied).alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1")
              .select("band", F.array("first.k", "last.k").alias("heads")))
@@ -127,6 +132,49 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     return agreeing(pairs.join(left, "a").join(right, "b"))
 
 
+def missed_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (a, b) between those ``groups`` (``node, component``) that hold similar sets with a common key.
+
+    Two members of a bucket can be similar to each other and to neither of the sets they were paired
+    with.  So where a bucket still holds several groups, its members outside the first one's group are
+    compared with all members, block by block.  Each task returns what connects groups, not pairs."""
+    group = F.coalesce("component", "set_key")
+    bands = keyed(sets).join(groups, F.col("set_key") == F.col("node"), "left").select("band", "set_key", group.alias("group"))
+    first = F.min(F.struct(F.xxhash64("set_key").alias("o"), "group"))["group"].alias("first")
+    mixed = stored(bands.groupBy(F.col("band").alias("_band")).agg(F.min("group").alias("low"), F.max("group").alias("high"), first).where("low <> high")
+                   .select("_band", "first"), "jaccard-mixed")
+    members = bands.join(mixed, F.col("band") == F.col("_band")).select("band", "set_key", "group", (F.col("group") != F.col("first")).alias("apart"))
+    blocks = stored(members.groupBy(F.col("band").alias("_band")).agg(
+        F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("lefts"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("rights"), F.count(F.lit(1)).alias("n"))
+        .where("n > 2"), "jaccard-mixed")
+    marked = (members.join(blocks, F.col("band") == F.col("_band")).join(sets.select(F.col("set_key").alias("_key"), "signature"), F.col("set_key") == F.col("_key"))
+              .withColumn("left", F.pmod(F.xxhash64("set_key"), "lefts").cast("int")).withColumn("right", F.pmod(F.xxhash64("set_key"), "rights").cast("int")))
+    dealt = (marked.where("apart").withColumn("right", F.explode(F.sequence(F.lit(0), F.col("rights") - 1)))
+             .unionByName(marked.withColumn("apart", F.lit(False)).withColumn("left", F.explode(F.sequence(F.lit(0), F.col("lefts") - 1))))
+             .select("band", "left", "right", "apart", "group", "signature"))
+
+    def connect(part: pd.DataFrame) -> pd.DataFrame:
+        names, codes = np.unique(part["group"].to_numpy(), return_inverse=True)
+        marks = np.frombuffer(b"".join(part["signature"]), "<u2").reshape(-1, BANDS * ROWS)
+        apart, label = part["apart"].to_numpy(), np.arange(len(names))
+        others, other_codes = marks[~apart], codes[~apart]
+        for mark, code in zip(marks[apart], codes[apart]):
+            near = other_codes[(others == mark).mean(axis=1) >= LEAST_AGREEMENT]
+            joined = np.unique(label[[code, *near]])
+            if len(joined) > 1:
+                label[np.isin(label, joined)] = joined[0]
+        moved = label != np.arange(len(names))
+        return pd.DataFrame({"a": names[moved], "b": names[label[moved]]})
+
+    return dealt.groupBy("band", "left", "right").applyInPandas(connect, "a long, b long")
+
+
+def candidate_groups(sets: DataFrame) -> DataFrame:
+    """``node, component``: groups outside which no set has a candidate."""
+    groups = stored(components(candidate_links(sets)), "jaccard-groups")
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(missed_links(sets, groups)))
+
+
 def linked_groups(sets: list[np.ndarray], split: int = 0) -> np.ndarray:
     """For each set the first set that links connect it to.  With ``split``, only the links between the
     first ``split`` sets and the others count.
@@ -183,7 +231,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = facts.where("set_key is not null").groupBy("set_key").agg(
         F.first("signature").alias("signature"), F.min(F.struct("_hash", "_id")).alias("text"))
     sets = stored(sets, "jaccard-distinct")
-    groups = components(candidate_links(sets))
+    groups = candidate_groups(sets)
     chosen = groups.join(sets.select("set_key", "text"), F.col("node") == F.col("set_key")).select(
         "set_key", F.col("component").alias("group"), F.col("text._hash").alias("_h"), F.col("text._id").alias("_i"))
     texts = stored(chosen.join(rows, (F.col("_hash") == F.col("_h")) & F.col("_id").eqNullSafe(F.col("_i")))

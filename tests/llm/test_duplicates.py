@@ -63,6 +63,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(map(tuple, got)) == plain_components(rows)
 
 
+@pytest.mark.parametrize("block", [1024, 7])
+def test_similar_sets_meet_in_a_bucket_of_strangers(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
+    rng = np.random.default_rng(1)
+    marks = rng.integers(0, 1 << 16, (60, jaccard.BANDS * jaccard.ROWS)).astype("<u2")
+    for k in range(0, 30, 3):  # three of a kind that share no other key
+        marks[k:k + 3] = marks[k]
+        for j in range(3):
+            marks[k + j, jaccard.ROWS + j::jaccard.ROWS] = rng.integers(0, 1 << 16, jaccard.BANDS - 1)
+    marks[:, :jaccard.ROWS] = 7  # the one key that all share
+    # Two of a kind agree in half of their places.
+    monkeypatch.setattr(jaccard, "LEAST_AGREEMENT", 0.45)
+    sets = spark.createDataFrame([(i, bytearray(m.tobytes())) for i, m in enumerate(marks)], "set_key long, signature binary")
+    got = {r.node: r.component for r in jaccard.candidate_groups(sets).collect()}
+    assert [got.get(i, i) for i in range(60)] == [i - i % 3 if i < 30 else i for i in range(60)]
+
+
 def test_blocks_of_a_group_lose_no_link():
     rng = np.random.default_rng(0)
     base = rng.integers(0, 1 << 60, 60).astype(np.uint64)
