@@ -108,10 +108,10 @@ def agreeing(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "left", "right").mapInArrow(keep, "a long, b long")
 
 
-def keyed(sets: DataFrame) -> DataFrame:
-    """``set_key, band``: the ``BANDS`` keys of every set."""
+def keyed(sets: DataFrame, *columns: str) -> DataFrame:
+    """``set_key``, ``columns`` and ``band``: the ``BANDS`` keys of every set."""
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * 2 * ROWS + 1, F.lit(2 * ROWS))))
-    return sets.select("set_key", F.explode(keys).alias("band"))
+    return sets.select("set_key", *columns, F.explode(keys).alias("band"))
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
@@ -136,14 +136,14 @@ def missed_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (a, b) between those ``groups`` (``node, component``) that hold similar sets with a common key.
 
     Two members of a bucket can be similar to each other and to neither of the sets they were paired
-    with.  So where a bucket still holds several groups, its members outside the first one's group are
+    with.  So where a bucket still holds several groups, its members outside the lowest group are
     compared with all members, block by block.  Each task returns what connects groups, not pairs."""
-    group = F.coalesce("component", "set_key")
-    bands = keyed(sets).join(groups, F.col("set_key") == F.col("node"), "left").select("band", "set_key", group.alias("group"))
-    first = F.min(F.struct(F.xxhash64("set_key").alias("o"), "group"))["group"].alias("first")
-    mixed = stored(bands.groupBy(F.col("band").alias("_band")).agg(F.min("group").alias("low"), F.max("group").alias("high"), first).where("low <> high")
-                   .select("_band", "first"), "jaccard-mixed")
-    members = bands.join(mixed, F.col("band") == F.col("_band")).select("band", "set_key", "group", (F.col("group") != F.col("first")).alias("apart"))
+    placed = sets.join(groups, F.col("set_key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_key"))
+    bands = keyed(placed, "group")
+    # A group is named by its smallest hash, so the lowest name mostly belongs to a large group.
+    mixed = stored(bands.groupBy(F.col("band").alias("_band")).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+                   .select("_band", "low"), "jaccard-mixed")
+    members = stored(bands.join(mixed, F.col("band") == F.col("_band")).select("band", "set_key", "group", (F.col("group") != F.col("low")).alias("apart")), "jaccard-mixed")
     blocks = stored(members.groupBy(F.col("band").alias("_band")).agg(
         F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("lefts"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("rights"), F.count(F.lit(1)).alias("n"))
         .where("n > 2"), "jaccard-mixed")
