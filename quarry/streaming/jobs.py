@@ -74,8 +74,11 @@ def _daily_refresh(rows_path: str, table_path: str):
         spark = batch.sparkSession
         day = epoch_utc_date("rated_at")
         rows = batch.select("user_id", "rating", day.alias("day"), F.trunc(day, "MM").alias("month"))
-        rows.write.mode("overwrite").partitionBy("month").parquet(f"{rows_path}/batch={batch_id}")
-        months = [r["month"] for r in rows.select("month").distinct().collect()]  # bounded by the calendar
+        path = f"{rows_path}/batch={batch_id}"
+        rows.write.mode("overwrite").partitionBy("month").parquet(path)
+        # Read from the files, since using the batch again would run its stateful steps again.
+        written = spark.read.schema(rows.schema).parquet(path)
+        months = [r["month"] for r in written.select("month").distinct().collect()]  # bounded by the calendar
         if not months:
             return
         stored = spark.read.parquet(rows_path).where(F.col("month").isin(months))
