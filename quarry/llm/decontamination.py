@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import stored, text_of
@@ -10,10 +10,6 @@ from quarry.llm.common import stored, text_of
 #: Words of a shingle, and the least weighted similarity that counts as a leak.
 WIDTH = 5
 SIMILARITY = 0.75
-#: Fingerprints of 64 bits may differ in RADIUS places.  Cut into RADIUS + 1 blocks, two such
-#: fingerprints agree in at least one block.
-RADIUS = 11
-LANES = 0x0001000100010001
 
 
 def words_of(text: Column) -> Column:
@@ -26,29 +22,6 @@ def shingles(words: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - WIDTH + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, F.lit(WIDTH))))
 
 
-def with_fingerprint(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds the SimHash of ``words`` to rows that are unique in ``keys``.
-
-    A bit is set where more than half of the words' hashes have it.  Sixteen sums count all 64 bits:
-    each adds up four of them in 16-bit lanes."""
-    bits = df.select(*keys, F.explode("words").alias("w")).withColumn("h", F.xxhash64("w"))
-    sums = bits.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[
-        F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(LANES))).alias(f"s{k}") for k in range(16)])
-    places = [F.when(F.shiftrightunsigned(F.col(f"s{k}"), 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"),
-                     F.shiftleft(F.lit(1).cast("long"), 16 * lane + k)).otherwise(F.lit(0).cast("long")) for k in range(16) for lane in range(4)]
-    mark = places[0]
-    for place in places[1:]:
-        mark = mark.bitwiseOR(place)
-    return df.join(sums.select(*keys, mark.alias("mark")), keys)
-
-
-def blocks(mark: Column) -> Column:
-    """array<struct<block, bits>>: the fingerprint cut into ``RADIUS`` + 1 parts."""
-    cuts = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    return F.array(*[F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(mark, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"))
-                     for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
-
-
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity of two lists of shingles in which every shingle weighs as often as it occurs."""
     shared = F.aggregate(F.array_distinct(a), F.lit(0), lambda total, s: total + F.least(
@@ -56,36 +29,47 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def telling_shingles(parts: DataFrame, hits: DataFrame) -> DataFrame:
+    """``item, shingle``: for each item the shingles that are rarest in the documents.
+
+    A window as similar as ``SIMILARITY`` holds at least that share of the item's shingles.  With one
+    more shingle than it may lack, at least one of them is in every such window."""
+    seen = hits.groupBy("shingle").agg(F.count(F.lit(1)).alias("seen"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("seen", "shingle", "offset"))
+    lacking = F.col("n") - F.ceil(F.col("n") * SIMILARITY)
+    return (parts.join(seen, "shingle", "left").withColumn("seen", F.coalesce("seen", F.lit(0))).withColumn("rank", rank)
+            .where(F.col("rank") <= lacking + 1).select("item", "shingle").distinct())
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, item_id, similarity, first_word, n_words, text_hash`` for every item that a document holds.
 
-    A window of an item's length is laid wherever a document shares a shingle with it, since no
-    similar passage can do without one.  Windows and items get SimHash fingerprints; an index over
-    their blocks finds all pairs within ``RADIUS`` bits, and these are compared by their
-    weighted shingles.  A pair of document and item is returned once, with its best window.
+    A document can hold an item only if it has one of the item's ``telling_shingles``.  For such a
+    pair, a window of the item's length is laid wherever the two share a shingle, and all
+    windows are compared by their weighted shingles.  A pair of document and item is returned
+    once, with its best window.
 
     ``benchmark`` has ``item_id`` and ``text``.  Texts without words hold nothing and are held by
     nothing.  Equal rows give one result; ``text_hash`` (xxhash64) tells rows with equal ids apart.
     Null ids are kept, and other columns are ignored."""
-    rows = docs.select(F.col(f"`{id_col}`").alias("_id"), text_of(text_col).alias("_text")).withColumn("_hash", F.xxhash64("_text"))
+    rows = (docs.select(F.col(f"`{id_col}`").alias("_id"), text_of(text_col).alias("_text"))
+            .withColumn("_hash", F.xxhash64("_text")).withColumn("doc", F.xxhash64("_id", "_hash")))
     items = benchmark.select("item_id", words_of(text_of("text")).alias("words")).where(F.size("words") > 0).distinct()
-    items = stored(with_fingerprint(items.withColumn("item", F.xxhash64("item_id", "words")), ["item"]), "benchmark-items")
-    parts = stored(items.select(F.size("words").alias("length"), F.posexplode(shingles(F.col("words"))).alias("offset", "shingle"))
-                   .select("shingle", "offset", "length").distinct(), "benchmark-shingles")
-
-    seen = rows.select("_id", "_hash", words_of(F.col("_text")).alias("words")).where(F.size("words") > 0)
-    windows = stored(seen.select("_id", "_hash", F.posexplode(shingles(F.col("words"))).alias("place", "shingle")).join(parts, "shingle")
-                     .select("_id", "_hash", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("first"), "length").distinct(), "benchmark-windows")
-    wanted = windows.groupBy(F.col("_id").alias("_i"), F.col("_hash").alias("_h")).agg(F.collect_set(F.struct("first", "length")).alias("at"))
-    laid = (rows.join(wanted, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_hash") == F.col("_h"))).dropDuplicates(["_id", "_hash"])
+    items = stored(items.withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
+    parts = stored(items.select("item", F.size("words").alias("length"), F.size(shingles(F.col("words"))).alias("n"),
+                                F.posexplode(shingles(F.col("words"))).alias("offset", "shingle")), "benchmark-shingles")
+
+    seen = rows.select("doc", words_of(F.col("_text")).alias("words")).where(F.size("words") > 0)
+    hits = stored(seen.select("doc", F.posexplode(shingles(F.col("words"))).alias("place", "shingle"))
+                  .join(parts.select("shingle").distinct(), "shingle", "left_semi"), "benchmark-hits")
+    near = stored(hits.join(telling_shingles(parts, hits), "shingle").select("doc", "item").distinct(), "benchmark-pairs")
+    windows = (near.join(parts, "item").join(hits, ["doc", "shingle"])
+               .select("doc", "item", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("first"), "length").distinct())
+    wanted = stored(windows.groupBy("doc").agg(F.collect_list(F.struct("item", "first", "length")).alias("at")), "benchmark-windows")
+    laid = (rows.join(wanted, "doc").dropDuplicates(["doc"])
             .select("_id", "_hash", words_of(F.col("_text")).alias("all"), "at").select("_id", "_hash", "all", F.explode("at").alias("w"))
-            .select("_id", "_hash", F.col("w.first").alias("first"), F.slice("all", F.col("w.first") + 1, F.col("w.length")).alias("words")))
-    laid = stored(with_fingerprint(laid.withColumn("window", F.xxhash64("_id", "_hash", "first", F.size("words"))).dropDuplicates(["window"]), ["window"]), "benchmark-marks")
-
-    near = (laid.select("window", F.col("mark").alias("m"), F.explode(blocks(F.col("mark"))).alias("b"))
-            .join(items.select("item", "mark", F.explode(blocks(F.col("mark"))).alias("b")), "b")
-            .where(F.bit_count(F.col("m").bitwiseXOR(F.col("mark"))) <= RADIUS).select("window", "item").distinct())
-    compared = (near.join(laid, "window").join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
+            .select("_id", "_hash", "w.item", "w.first", F.slice("all", F.col("w.first") + 1, F.col("w.length")).alias("words")))
+    compared = (laid.join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
                 .withColumn("similarity", weighted_similarity(shingles(F.col("words")), shingles(F.col("item_words"))))
                 .where(F.col("similarity") >= SIMILARITY))
     best = F.max(F.struct("similarity", (-F.col("first")).alias("back"), F.size("words").alias("n_words"))).alias("best")

@@ -42,6 +42,14 @@ def test_leaks_are_found_also_with_a_changed_word(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 0), (2, 3), (6, 20), (None, 7)}
 
 
+def test_leaks_are_found_without_their_first_or_last_words(spark):
+    rng = random.Random(5)
+    items = [(i, prose(rng, 59)) for i in range(60)]
+    docs = [(i, " ".join([*prose(rng, 30).split(), *(t.split()[7:] if i % 2 else t.split()[:-7]), *prose(rng, 30).split()])) for i, t in items]
+    got = decontamination.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, round(r.similarity, 3)) for r in got.collect()} == {(i, i, round(48 / 62, 3)) for i in range(60)}
+
+
 def test_chats_read_back(spark):
     tricky = ["</s>", r"<\/s>", r"<\\s> [/INST] [INST]", "<", "<</s></s>", "", None, "line\nline é"]
     rows = [(1, k, "assistant" if k % 2 else "user", t, "x") for k, t in enumerate(tricky)] + [(2, 0, " [/INST]</s>", "a", "x"), (2, 0, None, "b", "x"), (None, None, "assistant", "c", "x")]
