@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def shingles(words: Column) -> Column:
-    """Hashes of every ``WIDTH`` words in a row; of all words where there are fewer."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - WIDTH + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, F.lit(WIDTH))))
+def shingles(words: Column, width: int = WIDTH) -> Column:
+    """Hashes of every ``width`` words in a row; of all words where there are fewer."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, F.lit(width))))
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:
@@ -60,7 +62,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
                                 F.posexplode(shingles(F.col("words"))).alias("offset", "shingle")), "benchmark-shingles")
 
     seen = rows.select("doc", words_of(F.col("_text")).alias("words")).where(F.size("words") > 0)
-    hits = stored(seen.select("doc", F.posexplode(shingles(F.col("words"))).alias("place", "shingle"))
+    # An item of fewer than WIDTH words is one shingle of its own length.
+    short = [r["length"] for r in parts.where(F.col("length") < WIDTH).select("length").distinct().collect()]
+    placed = [seen.select("doc", F.posexplode(shingles(F.col("words"), width)).alias("place", "shingle")) for width in (WIDTH, *short)]
+    hits = stored(reduce(DataFrame.unionByName, placed)
                   .join(parts.select("shingle").distinct(), "shingle", "left_semi"), "benchmark-hits")
     near = stored(hits.join(telling_shingles(parts, hits), "shingle").select("doc", "item").distinct(), "benchmark-pairs")
     windows = (near.join(parts, "item").join(hits, ["doc", "shingle"])

@@ -50,6 +50,12 @@ def test_leaks_are_found_without_their_first_or_last_words(spark):
     assert {(r.doc_id, r.item_id, round(r.similarity, 3)) for r in got.collect()} == {(i, i, round(48 / 62, 3)) for i in range(60)}
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    items = spark.createDataFrame([(1, "one two three"), (2, "Zebra"), (3, "two one")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "we count one, two, three and then go on"), (2, "a zebra stands by the old river bank")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in decontamination.leaks(docs, items).collect()} == {(1, 1, 2, 3), (2, 2, 1, 1)}
+
+
 def test_chats_read_back(spark):
     tricky = ["</s>", r"<\/s>", r"<\\s> [/INST] [INST]", "<", "<</s></s>", "", None, "line\nline é"]
     rows = [(1, k, "assistant" if k % 2 else "user", t, "x") for k, t in enumerate(tricky)] + [(2, 0, " [/INST]</s>", "a", "x"), (2, 0, None, "b", "x"), (None, None, "assistant", "c", "x")]
