@@ -20,17 +20,19 @@ al como con del el ella era esta lo los más no para pero por se ser si sin su s
 """.split())
 
 #: Elements that hold no article text, wherever they stand.
-FURNITURE = frozenset("nav footer aside form button select dialog menu head iframe".split())
+FURNITURE = frozenset("nav footer aside button select dialog menu head iframe".split())
 #: Elements that end the current block of text.
 BLOCKS = FURNITURE | frozenset("""
-address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header
+address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 header
 hr html legend li main ol p pre section summary table tbody td tfoot th thead title tr ul
 """.split())
 #: Elements that the start of another one of the same group closes.
 SIBLINGS = {"li": "li", "dt": "item", "dd": "item", "td": "cell", "th": "cell", "tr": "tr", "option": "option"}
 #: Words in a class, id or role that mark adverts, notices, comments and the like.
-MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav\w*"
-                    r"|newsletter|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|cookies?|consent|disqus|modal"
+                    r"|newsletter|notice|popup|promo\w*|related|replies|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
+#: Words that mark page furniture, but also stand in the names of wrappers, such as ``no-sidebar``.
+LAYOUT = re.compile(r"(?:^|[\s_-])(?:banner|breadcrumbs?|footer|menu|nav\w*|share|sidebar|social)(?:$|[\s_-])|(?:^|\s)widget(?:$|[\s_-])", re.I)
 HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)
@@ -49,13 +51,44 @@ class Block:
     text: str
     linked: int
     furniture: bool
-    article: bool
+    article: int
+    marks: tuple[int, ...]
+
+
+def apply_marks(blocks: list[Block], layout: list[bool], around: list[tuple[int, ...]]) -> None:
+    """Makes the contents of marked elements furniture, unless the element holds the article.
+
+    ``layout`` tells of each marked element whether only its layout is marked; ``around`` has the marked
+    elements around each outermost article element.  Where all of these lie in marked elements, the marks
+    around the one with the most text do not count, if it has more than all unmarked text elsewhere.  Neither does a layout mark on an element
+    with more text than the rest of the page."""
+    sizes = [0 if b.furniture else len(b.text) - b.linked for b in blocks]
+    held = [0] * len(around)
+    for block, size in zip(blocks, sizes):
+        if block.marks == around[block.article]:
+            held[block.article] += size
+    void: set[int] = set()
+    if len(around) > 1 and not any(b.article and not b.marks and not b.furniture for b in blocks):
+        best = max(range(1, len(around)), key=held.__getitem__)
+        if held[best] > sum(size for b, size in zip(blocks, sizes) if not b.marks and b.article != best):
+            void.update(around[best])
+    inside, total = [0] * len(layout), 0
+    for block, size in zip(blocks, sizes):
+        if all(layout[m] or m in void for m in block.marks):
+            total += size
+            for m in block.marks:
+                inside[m] += size
+    void.update(m for m, size in enumerate(inside) if layout[m] and 2 * size > total)
+    for block in blocks:
+        block.furniture = block.furniture or not void.issuperset(block.marks)
 
 
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks of visible text in page order."""
     blocks: list[Block] = []
-    open_elements: list[tuple[str, bool, bool]] = [("", False, False)]
+    open_elements: list[tuple[str, bool, int, tuple[int, ...]]] = [("", False, 0, ())]
+    layout: list[bool] = []
+    around: list[tuple[int, ...]] = [()]
     parts: list[str] = []
     linked = link_depth = 0
 
@@ -93,21 +126,31 @@ def text_blocks(html: str) -> list[Block]:
                 group = SIBLINGS.get(name)
                 if open_elements[-1][0] == "p" or group and SIBLINGS.get(open_elements[-1][0]) == group:
                     open_elements.pop()
-                _, furniture, article = open_elements[-1]
-                article = article or name in ("article", "main")
-                marks = " ".join(next(filter(None, m), "") for m in NAMES.findall(tag["rest"]))
-                furniture = (furniture or name in FURNITURE or bool(MARKED.search(marks))
-                             or not article and (name in ("header", "title") or bool(HEADER.search(marks))))
-                open_elements.append((name, furniture, article))
+                _, furniture, article, marks = open_elements[-1]
+                names = " ".join(next(filter(None, m), "") for m in NAMES.findall(tag["rest"])) if name != "body" else ""
+                opens = not article and name in ("article", "main")
+                furniture = furniture or name in FURNITURE or not article and name in ("header", "title")
+                marked = bool(MARKED.search(names))
+                if marked or name == "form" or LAYOUT.search(names) or not article and not opens and HEADER.search(names):
+                    marks = (*marks, len(layout))
+                    layout.append(not marked)
+                if opens:
+                    article = len(around)
+                    around.append(marks if not marked else marks[:-1])
+                open_elements.append((name, furniture, article, marks))
     add(html[at:])
     close_block()
+    if layout:
+        apply_marks(blocks, layout, around)
     return blocks
 
 
 def first_pass(block: Block) -> bool | None:
     """True for article text, False for the rest, None where the block alone does not tell."""
-    if block.furniture or block.linked > LINK_DENSITY * len(block.text):
+    if block.furniture:
         return False
+    if block.linked > LINK_DENSITY * len(block.text):
+        return None if block.article else False
     if len(block.text) < SHORT:
         return None
     words = block.text.lower().split()
@@ -123,21 +166,21 @@ def main_text(html: str) -> str:
     before: list[bool | None] = []
     last: dict[bool, bool | None] = {True: None, False: None}
     for block, label in zip(blocks, labels):
-        before.append(last[block.article])
+        before.append(last[block.article > 0])
         if label is not None and not block.furniture:
-            last[block.article] = label
+            last[block.article > 0] = label
     last = {True: None, False: None}
     kept = []
     for i in range(len(blocks) - 1, -1, -1):
         block, label = blocks[i], labels[i]
         if label is None:
-            near = {before[i], last[block.article]} - {None}
+            near = {before[i], last[block.article > 0]} - {None}
             # Between unlike neighbours, or without any, the block follows its container.
-            kept.append(near.pop() if len(near) == 1 and not block.article else block.article)
+            kept.append(near.pop() if len(near) == 1 and not block.article else block.article > 0)
         else:
             kept.append(label)
             if not block.furniture:
-                last[block.article] = label
+                last[block.article > 0] = label
     return "\n".join(b.text for b, keep in zip(blocks, reversed(kept)) if keep)
 
 

@@ -72,7 +72,12 @@ def test_chats_read_back(spark):
     ("<title>T</title><nav><a href=x>Home</a></nav><article><h1>Short &amp; sweet</h1><p>One<br>two&nbsp; three<p class='comment'>Nice!</article><footer>Us</footer>", "Short & sweet\nOne two three"),
     ("<div id=cookie-notice>We use the cookies that are on the site for all of you and for us to see what it is.</div><script>if (a < b) '</p>'</script>"
      "<div><h2>Head</h2><p>It was the best of the times and it was the worst of the times for all that were in the town.</p></div>",
-     "Head\nIt was the best of the times and it was the worst of the times for all that were in the town.")])
+     "Head\nIt was the best of the times and it was the worst of the times for all that were in the town."),
+    *[(f"{start}<p>It was the best of the times and it was the worst of the times for all that were in the town.</p><p class=comment>Nice!</p>",
+       "It was the best of the times and it was the worst of the times for all that were in the town.")
+      for start in ("<body class='single no-sidebar'>", "<div class='elementor-widget'>", "<div class='no-sidebar'>", "<form id=page>", "<div class='ad-free'><article>")],
+    ("<article><h1><a href=x>Linked headline</a></h1><p>One two.</p><ol><li><a href=y>A reference</a></ol></article>"
+     "<div class=related><article><p>Another story</p></article></div>", "Linked headline\nOne two.\nA reference")])
 def test_main_text(html, text):
     assert extraction.main_text(html or "") == text
 
