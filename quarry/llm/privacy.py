@@ -18,10 +18,12 @@ EDGE = r"[\p{L}\p{N}']"
 
 #: Words around a mention that can give it away.
 NEAR = 8
-#: A word is sensitive if it occurs in at least MIN_CONTEXTS different places beside the same value and
+#: A word is sensitive if it occurs in at least MIN_CONTEXTS different texts beside the same value and
 #: the value accompanies at least DISCLOSURE of all texts that hold the word.
 MIN_CONTEXTS = 3
 DISCLOSURE = 0.8
+#: Numbers that stand for a text when texts are compared.
+SKETCH = 24
 
 
 def digits(text: Column) -> Column:
@@ -79,32 +81,50 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
+def without_spans(text: Column, found: Column) -> Column:
+    """``text`` with blanks in place of every span, so that all other places stay the same."""
+    return F.aggregate(found, text, lambda t, s: F.overlay(t, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]))
+
+
+def sketches(docs: DataFrame) -> DataFrame:
+    """``doc, sketch``: two texts agree in about as many of the ``SKETCH`` numbers as they share words."""
+    hashed = docs.select("doc", F.transform(F.array_distinct(words_of(F.col("_text"))), lambda w: F.xxhash64(w)).alias("hashes")).dropDuplicates(["doc"])
+    return hashed.select("doc", F.array(*[F.array_min(F.transform("hashes", lambda h, k=k: F.xxhash64(h, F.lit(k)))) for k in range(SKETCH)]).alias("sketch"))
+
+
 def disclosing_words(docs: DataFrame) -> DataFrame:
     """Words that give a protected value away, as ``word, value, disclosure``.
 
     ``docs`` has ``_id, _hash, _text, _base``.  For every value found in the texts, the words within
-    ``NEAR`` words of its mentions are counted by different surroundings, so copies of one
-    text, edited ones included, count once.  ``disclosure`` is the share of all texts with the word in which it stands
-    beside the value: the conditional probability of the value given the word."""
-    mentions = (docs.where(F.size("_base") > 0).select("_id", "_hash", "_text", F.explode("_base").alias("m"))
-                .select("_id", "_hash", F.col("m.value").alias("value"),
+    ``NEAR`` words of its mentions are counted, except those inside protected values.  ``disclosure`` is the
+    share of all texts with the word in which it stands beside the value: the conditional probability
+    of the value given the word.  At least ``MIN_CONTEXTS`` of these texts must differ in most of
+    their words, so copies of one text, edited ones included, count once."""
+    docs = docs.withColumn("doc", F.xxhash64("_id", "_hash"))
+    mentions = (docs.where(F.size("_base") > 0).select("doc", "_base", without_spans(F.col("_text"), F.col("_base")).alias("_text"))
+                .select("doc", "_text", F.explode("_base").alias("m"))
+                .select("doc", F.col("m.value").alias("value"),
                         F.substring(F.col("_text"), F.greatest(F.col("m.start") - 199, F.lit(1)), F.least(F.col("m.start"), F.lit(200))).alias("left"),
                         F.substring(F.col("_text"), F.col("m.end") + 1, F.lit(200)).alias("right")))
     before, after = words_of(F.col("left")), words_of(F.col("right"))
-    around = mentions.select("_id", "_hash", "value", F.concat(
+    around = mentions.select("doc", "value", F.concat(
         F.slice(before, F.greatest(F.size(before) - NEAR + 1, F.lit(1)), F.lit(NEAR)), F.slice(after, 1, NEAR)).alias("words"))
-    # Edited copies of one text still share the first or the last of their surrounding words by hash.
-    hashes = F.transform("words", lambda w: F.xxhash64(w))
-    pairs = (around.select("_id", "_hash", "value", F.array_min(hashes).alias("first"), F.array_max(hashes).alias("last"),
-                           F.explode(F.array_distinct("words")).alias("word"))
-             .where(~F.regexp_like("word", F.lit("[0-9]"))).groupBy("word", "value")
-             .agg(F.count_distinct("first").alias("firsts"), F.count_distinct("last").alias("lasts"), F.count_distinct("_id", "_hash").alias("together"))
-             .where((F.col("firsts") >= MIN_CONTEXTS) & (F.col("lasts") >= MIN_CONTEXTS)))
-    pairs = stored(pairs, "privacy-pairs")
+    beside = stored(around.select("doc", "value", F.explode(F.array_distinct("words")).alias("word"))
+                    .where(~F.regexp_like("word", F.lit("[0-9]"))).distinct(), "privacy-beside")
+    pairs = stored(beside.groupBy("word", "value").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS), "privacy-pairs")
     held = (docs.select(F.explode(F.array_distinct(words_of(F.col("_text")))).alias("word"))
             .join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("texts")))
-    return (pairs.join(held, "word").withColumn("disclosure", F.col("together") / F.col("texts"))
-            .where(F.col("disclosure") >= DISCLOSURE).select("word", "value", "disclosure"))
+    told = stored(pairs.join(held, "word").withColumn("disclosure", F.col("together") / F.col("texts"))
+                  .where(F.col("disclosure") >= DISCLOSURE).select("word", "value", "disclosure"), "privacy-told")
+
+    left = beside.join(told.select("word", "value"), ["word", "value"])
+    left = stored(left.join(sketches(docs.join(left.select("doc").distinct(), "doc", "left_semi")), "doc").select("word", "value", "sketch"), "privacy-sketches")
+    # Each round takes one text of every pair and drops all that are like it.
+    for _ in range(MIN_CONTEXTS - 1):
+        first = left.groupBy("word", "value").agg(F.min("sketch").alias("first"))
+        same = F.size(F.filter(F.zip_with("sketch", "first", lambda x, y: x == y), lambda equal: equal))
+        left = left.join(first, ["word", "value"]).where(same * 2 < SKETCH).drop("first")
+    return told.join(left.select("word", "value").distinct(), ["word", "value"], "left_semi")
 
 
 def redact(text: Column, found: Column) -> Column:

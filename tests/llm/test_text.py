@@ -31,6 +31,18 @@ def test_words_that_give_a_value_away(spark):
     assert all(not got[10 + i].terms for i in range(20)) and all(len(got[i].terms) == 1 for i in range(6))
 
 
+# The names, user names and addresses are made up for the test.
+def test_words_of_a_signature_give_a_value_away(spark):
+    rng = random.Random(6)
+    sign = "kind regards zorblatt quimby senior clerk harbour office north quay {} harbour office north quay senior clerk kind regards"
+    rows = [(i, f"{prose(rng, 60)} {sign.format('z@mail.example')}") for i in range(6)]
+    copy = prose(rng, 60).split()
+    rows += [(10 + i, " ".join([*copy[:i], "edited", *copy[i + 1:], "copyword c@mail.example"])) for i in range(6)]
+    rows += [(20, "ask Quimby or Zorblatt, not copyword")]
+    got = {r.doc_id: r for r in privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[20].redacted == "ask <term> or <term>, not copyword"
+
+
 def test_leaks_are_found_also_with_a_changed_word(spark):
     rng = random.Random(2)
     items = [(i, prose(rng, 50)) for i in range(20)] + [(20, "one two three"), (21, None), (22, "")]
