@@ -109,8 +109,7 @@ def disclosing_words(docs: DataFrame) -> DataFrame:
     before, after = words_of(F.col("left")), words_of(F.col("right"))
     around = mentions.select("doc", "value", F.concat(
         F.slice(before, F.greatest(F.size(before) - NEAR + 1, F.lit(1)), F.lit(NEAR)), F.slice(after, 1, NEAR)).alias("words"))
-    beside = stored(around.select("doc", "value", F.explode(F.array_distinct("words")).alias("word"))
-                    .where(~F.regexp_like("word", F.lit("[0-9]"))).distinct(), "privacy-beside")
+    beside = stored(around.select("doc", "value", F.explode(F.array_distinct("words")).alias("word")).distinct(), "privacy-beside")
     pairs = stored(beside.groupBy("word", "value").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS), "privacy-pairs")
     held = (docs.select(F.explode(F.array_distinct(words_of(F.col("_text")))).alias("word"))
             .join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("texts")))

@@ -43,6 +43,13 @@ def test_words_of_a_signature_give_a_value_away(spark):
     assert got[20].redacted == "ask <term> or <term>, not copyword"
 
 
+def test_user_names_and_numbers_give_a_value_away(spark):
+    rng = random.Random(7)
+    rows = [(i, f"{prose(rng, 20)} jdoe42 staff 77123 j@mail.example +44 20 7946 0958 {prose(rng, 20)}") for i in range(6)] + [(20, "jdoe42 has 77123 and 7946")]
+    got = {r.doc_id: r for r in privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[20].redacted == "<term> has <term> and 7946"
+
+
 def test_leaks_are_found_also_with_a_changed_word(spark):
     rng = random.Random(2)
     items = [(i, prose(rng, 50)) for i in range(20)] + [(20, "one two three"), (21, None), (22, "")]
