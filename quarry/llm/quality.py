@@ -8,15 +8,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import text_of
 
 #: Labelled rows per class that the model is fitted on: half for the dictionaries, half for the calibration.
 SAMPLE_ROWS = 3000
-#: Leading characters of a sample row that may enter a dictionary.
-SNIPPET = 600
+#: A sample row gives the dictionaries PIECES pieces of SNIPPET characters, spread evenly from its start to its end.
+PIECES = 6
+SNIPPET = 200
 DICTIONARY_BYTES = 1 << 17
 #: Texts are compressed in pieces of this many bytes, so that the dictionaries matter for long texts too.
 PIECE = 2048
@@ -79,11 +80,30 @@ def dictionary(snippets: list[bytes]) -> bytes:
         return b"\n".join(snippets)[-DICTIONARY_BYTES:].ljust(8, b"\n")
 
 
+def spread_pieces(text: Column) -> Column:
+    """``PIECES`` pieces of a text from its start to its end; the whole text where it is no longer than they are."""
+    room = F.length(text) - SNIPPET
+    pieces = F.array(*[F.substring(text, F.floor(room * k / (PIECES - 1)).cast("int") + 1, F.lit(SNIPPET)) for k in range(PIECES)])
+    return F.when(F.length(text) <= PIECES * SNIPPET, F.array(text)).otherwise(pieces)
+
+
+def measured(rows: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id, hash, figures`` of whole texts, computed where the rows are."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            figures = pa.array(model.measure(batch.column("text").to_pylist()).tolist(), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("hash"), figures], names=["doc_id", "hash", "figures"])
+
+    return rows.select("doc_id", "hash", "text").mapInArrow(add, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, hash long, figures array<double>")
+
+
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fits the dictionaries and the calibration on labelled documents.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad; other values are ignored).  At
-    most ``SAMPLE_ROWS`` rows per class are read, chosen by a hash of the id.  The calibration
+    most ``SAMPLE_ROWS`` rows per class are read, chosen by a hash of the id.  The dictionaries see
+    pieces from all over these texts, and the calibration measures them whole.  It
     weighs them so that the classes keep their shares among all labels.  Without labels of both
     classes the model cannot be fitted, and an error says so."""
     usable = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_id"), "quality").distinct()
@@ -93,15 +113,17 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     chosen = [usable.where(F.col("quality") == q).orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_ROWS) for q in (0, 1)]
     picked = F.broadcast(chosen[0].unionByName(chosen[1]))  # 2 * SAMPLE_ROWS ids at most
     rows = (docs.select(F.col("doc_id"), text_of("text").alias("text")).join(picked, F.col("doc_id") == F.col("_id"))
-            .select("doc_id", "quality", F.substring("text", 1, 20 * SNIPPET).alias("text")).collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+            .select("doc_id", "quality", "text", F.xxhash64("text").alias("hash")))
+    sample = rows.select("doc_id", "quality", "hash", spread_pieces(F.col("text")).alias("pieces")).collect()
+    sample.sort(key=lambda r: (r["hash"], r["doc_id"]))
 
-    first, held = rows[::2], rows[1::2] or rows
-    draft = QualityModel(*(dictionary([r["text"][:SNIPPET].encode() for r in first if r["quality"] == q]) for q in (1, 0)))
+    first, held = sample[::2], sample[1::2] or sample
+    draft = QualityModel(*(dictionary([p.encode() for r in first if r["quality"] == q for p in r["pieces"]]) for q in (1, 0)))
+    figures = {(r["doc_id"], r["hash"]): r["figures"] for r in measured(rows, draft).collect()}
     y = np.array([r["quality"] for r in held], dtype=float)
     totals = {q: max(1.0, float((y == q).sum())) for q in (0, 1)}
     weight = np.array([counts[int(q)] / totals[int(q)] for q in y]) * len(y) / sum(counts.values())
-    return QualityModel(draft.good, draft.bad, calibrate(draft.measure([r["text"] for r in held]), y, weight))
+    return QualityModel(draft.good, draft.bad, calibrate(np.array([figures[r["doc_id"], r["hash"]] for r in held]), y, weight))
 
 
 def scored(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -111,3 +111,14 @@ def test_quality_on_held_out_rows(spark):
     assert 0 <= got[900] <= 1 and 0 <= got[None] <= 1
     with pytest.raises(ValueError):
         quality.train(docs, labels.where("quality = 1"))
+
+
+def test_quality_sees_junk_late_in_a_text(spark):
+    rng = random.Random(8)
+    junk = [prose(rng, 40, "QXZ#!") for _ in range(30)]
+    rows = [(i, prose(rng, 2600) + ("" if i % 2 else " " + " ".join(rng.choices(junk, k=60)))) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = quality.train(docs, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int"))
+    assert any(j[:20].encode() in model.bad for j in junk)
+    got = {r.doc_id: r.score for r in quality.scored(docs, model).collect()}
+    assert all((got[i] >= 0.5) == (i % 2 == 1) for i in range(80, 120))
