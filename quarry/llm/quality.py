@@ -103,8 +103,8 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad; other values are ignored).  At
     most ``SAMPLE_ROWS`` rows per class are read, chosen by a hash of the id.  The dictionaries see
-    pieces from all over these texts, and the calibration measures them whole.  It
-    weighs them so that the classes keep their shares among all labels.  Without labels of both
+    pieces from all over these texts, and the calibration measures them whole.  It weighs
+    them so that the classes keep their shares among all labels.  Without labels of both
     classes the model cannot be fitted, and an error says so."""
     usable = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_id"), "quality").distinct()
     counts = {r["quality"]: r["n"] for r in usable.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}

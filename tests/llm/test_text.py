@@ -43,6 +43,7 @@ def test_words_of_a_signature_give_a_value_away(spark):
     assert got[20].redacted == "ask <term> or <term>, not copyword"
 
 
+# The user names, numbers and addresses are made up for the test.
 def test_user_names_and_numbers_give_a_value_away(spark):
     rng = random.Random(7)
     rows = [(i, f"{prose(rng, 20)} jdoe42 staff 77123 j@mail.example +44 20 7946 0958 {prose(rng, 20)}") for i in range(6)] + [(20, "jdoe42 has 77123 and 7946")]
@@ -113,6 +114,7 @@ def test_quality_on_held_out_rows(spark):
         quality.train(docs, labels.where("quality = 1"))
 
 
+# The junk is made up for the test.
 def test_quality_sees_junk_late_in_a_text(spark):
     rng = random.Random(8)
     junk = [prose(rng, 40, "QXZ#!") for _ in range(30)]
