@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import epoch_to_timestamp, epoch_utc_year
 from quarry.functions.stats import sample_sd
+from quarry.operators.positions import evenly_spaced, slice_rows, take_rows, with_positions
 from quarry.operators.stats import box_stats, equal_width_histogram, modes
 from quarry.session import output_path
 from quarry.sources.tables import read_table
@@ -266,6 +267,41 @@ def rated_and_tagged_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.bool_or("rated").alias("rated"), F.bool_or("tagged").alias("tagged"))
 
 
+TIME_ORDER = ["rated_at", "user_id", "movie_id", "rating"]
+#: The first rating, the thousandth, the ten-thousandth and so on.
+MILESTONES = [1] + [10 ** e for e in range(3, 13)]
+
+
+def rating_time_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ratings in time order: the first four fifths to learn from, the rest to test on."""
+    numbered = with_positions(valid_ratings(_ratings(spark, tables_dir)), TIME_ORDER, "position", "n")
+    part = F.when(F.col("position") <= F.floor(F.col("n") * 4 / 5), F.lit("train")).otherwise(F.lit("test"))
+    return numbered.select("position", "user_id", "movie_id", "rating",
+                           epoch_to_timestamp("rated_at").alias("rated_at"), part.alias("part"))
+
+
+def rating_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings that were the first, thousandth, ten-thousandth, ... ever given."""
+    rows = take_rows(valid_ratings(_ratings(spark, tables_dir)), TIME_ORDER, [m - 1 for m in MILESTONES])
+    n_rating = F.element_at(F.array(*[F.lit(m).cast("long") for m in MILESTONES]), F.col("place"))
+    return rows.select(n_rating.alias("n_rating"), "user_id", "movie_id", "rating",
+                       epoch_to_timestamp("rated_at").alias("rated_at"))
+
+
+def rating_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each hundredth of all ratings had been given, to see how activity grew."""
+    rows = evenly_spaced(valid_ratings(_ratings(spark, tables_dir)), TIME_ORDER, 100, "percent")
+    return rows.select("percent", F.col("position").alias("n_ratings"),
+                       epoch_to_timestamp("rated_at").alias("reached_at"))
+
+
+def latest_ratings(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+    """The last ``n`` ratings, oldest first by ``position``, with their movie's title."""
+    rows = slice_rows(valid_ratings(_ratings(spark, tables_dir)), TIME_ORDER, -n)
+    return (rows.join(_movies(spark, tables_dir).select("movie_id", "title"), "movie_id", "left")
+            .select("position", "user_id", "movie_id", "title", "rating", epoch_to_timestamp("rated_at").alias("rated_at")))
+
+
 # DuckDB statements of what the rating jobs return, over views named after the raw tables.
 _VALID_RATINGS_SQL = """(SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings
   WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL
@@ -273,6 +309,30 @@ _VALID_RATINGS_SQL = """(SELECT DISTINCT user_id, movie_id, rating, rated_at FRO
 _COMPLETE_TAGS_SQL = """(SELECT DISTINCT user_id, movie_id, tag, tagged_at FROM movie_tags
   WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND tag IS NOT NULL AND tagged_at IS NOT NULL)"""
 
+_NUMBERED_RATINGS_SQL = f"""(SELECT *, row_number() OVER (ORDER BY rated_at, user_id, movie_id, rating) AS p,
+  count(*) OVER () AS n, make_timestamp(rated_at * 1000000) AS utc FROM {_VALID_RATINGS_SQL})"""
+
+RATING_TIME_SPLIT_SQL = f"""
+SELECT p AS position, user_id, movie_id, rating, utc AS rated_at,
+  CASE WHEN p <= 4 * n // 5 THEN 'train' ELSE 'test' END AS part
+FROM {_NUMBERED_RATINGS_SQL}
+"""
+
+RATING_MILESTONES_SQL = f"""
+SELECT p AS n_rating, user_id, movie_id, rating, utc AS rated_at
+FROM {_NUMBERED_RATINGS_SQL} WHERE p = 1 OR (p >= 1000 AND p = 10 ** round(log10(p)))
+"""
+
+RATING_TIME_PERCENTILES_SQL = f"""
+SELECT k::INT AS percent, p AS n_ratings, utc AS reached_at
+FROM {_NUMBERED_RATINGS_SQL} JOIN range(101) steps(k) ON p = greatest(1, (k * n + 99) // 100)
+"""
+
+LATEST_RATINGS_SQL = f"""
+SELECT p - 1 AS position, user_id, r.movie_id, title, rating, utc AS rated_at
+FROM {_NUMBERED_RATINGS_SQL} r LEFT JOIN movies m ON m.movie_id = r.movie_id WHERE p > n - 1000
+"""
+
 MOVIE_RATING_STATS_SQL = f"""
 SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating, min(rating) AS min_rating,
   max(rating) AS max_rating, CASE WHEN count(*) > 1 THEN stddev_samp(rating) END AS sd_rating

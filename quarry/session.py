@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -58,6 +58,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return _join(work_dir(spark), "quarry", "scratch", f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Later steps read the table, so a lost executor costs a reread and no recomputation."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def content_key(*frames) -> str:
     """Order-independent fingerprint of table contents: row count and the sum of a
     64-bit hash of every row, per table (one small aggregate each)."""

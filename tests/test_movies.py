@@ -17,6 +17,10 @@ CASES = [
     (movies.top_rated_movies, movies.TOP_RATED_MOVIES_SQL),
     (movies.ratings_load, movies.RATINGS_LOAD_SQL),
     (movies.movie_tags_load, movies.MOVIE_TAGS_LOAD_SQL),
+    (movies.rating_time_split, movies.RATING_TIME_SPLIT_SQL),
+    (movies.rating_milestones, movies.RATING_MILESTONES_SQL),
+    (movies.rating_time_percentiles, movies.RATING_TIME_PERCENTILES_SQL),
+    (movies.latest_ratings, movies.LATEST_RATINGS_SQL),
 ]
 
 
