@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, exact, extraction, jaccard, mixing, privacy, quality, repeats, sharding
+from quarry.llm import bpe, decontamination, exact, extraction, jaccard, mixing, privacy, quality, repeats, sharding, whitening
 from quarry.llm.common import table
 
 
@@ -64,3 +64,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return jaccard.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ids = table(spark, tables_dir, "documents").select("doc_id", bpe.encoded(F.col("text")).alias("ids"))
+    both = ids.select("doc_id", "ids", bpe.decoded(F.col("ids")).alias("decoded"))
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first 16 whitened components, with what each component explains."""
+    vectors = whitening.usable(table(spark, tables_dir, "embeddings"), "embedding").select("vec_id", whitening.steps(F.col("embedding")).alias("x"))
+    fitted, error = whitening.fit(vectors, "x")
+    explained = F.array(*[F.lit(float(e)) for e in fitted.explained[:16]]).cast("array<double>")
+    return whitening.whiten(vectors, fitted, "vec_id", "x").select(
+        "vec_id", "component", F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("component") - 1).alias("explained"), F.lit(error).alias("identity_error"))
