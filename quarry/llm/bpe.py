@@ -10,15 +10,21 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 WORD_FILE = "word_bpe_49k.json"
+#: Bytes of text, or tokens, that are worked on at a time.
+PART = 1 << 22
+#: Encoded pieces of text that a task remembers.
+KNOWN = 1 << 18
 
 
 class Vocabulary:
@@ -29,8 +35,11 @@ class Vocabulary:
         model, added = content["model"], content["added_tokens"]
         self.ids: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"] or ""
-        if not self.end or content["decoder"] or any(a[k] for a in added for k in ("single_word", "lstrip", "rstrip", "normalized")):
-            raise ValueError("only vocabularies with word ends, plain added tokens and no decoder are supported")
+        changes, splits = content["normalizer"].get("normalizers", []), content["pre_tokenizer"].get("pretokenizers", [])
+        if (not self.end or content["decoder"] or any(a[k] for a in added for k in ("single_word", "lstrip", "rstrip", "normalized"))
+                or [c["type"] for c in changes] != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in splits] != ["Split", "ByteLevel"]):
+            raise ValueError("only vocabularies of lower-case words with word ends, plain added tokens and no decoder are supported")
+        self.find_words = regex.compile(splits[0]["pattern"]["Regex"]).findall
         self.rank = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         #: For every merged token, when it was made and from what; single letters were there before all merges.
         self.made = {left + right: (rank, left, right) for (left, right), rank in self.rank.items()}
@@ -75,20 +84,23 @@ class Vocabulary:
         self.apart[left, right] = result
         return result
 
-    def last_token(self, text: str, last: list[str], end: str = "") -> str:
-        """The last token of ``text``, given the last token of each of its beginnings.
+    def last_token(self, text: str, last: list[str | None], end: str = "") -> str:
+        """The last token of ``text``.  ``last`` holds those of its beginnings, as far as they were needed yet.
 
         Exactly one token that ends the text stays apart from what its beginning ends with."""
         for start in range(max(0, len(text) - self.longest), len(text)):
             token = text[start:] + end
-            if token in self.ids and (start == 0 or self.stay_apart(last[start], token)):
-                return token
+            if token in self.ids:
+                if start and last[start] is None:
+                    last[start] = self.last_token(text[:start], last)
+                if start == 0 or self.stay_apart(last[start], token):
+                    return token
         raise ValueError(f"the vocabulary has no token for the end of {text!r}")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of every word, from one depth-first walk over the trie of all words.
 
-        A node's state is the last token of its path.  It follows from the states above, so a
+        A node's state is the last token of its path.  It follows from the states above it, so a
         beginning that many words share is encoded once."""
         trie: dict = {}
         for word in words:
@@ -97,33 +109,36 @@ class Vocabulary:
                 node = node.setdefault(letter, {})
             node[""] = True  # a word ends here
         encoded = {}
-        last = [""]
+        last: list[str | None] = []
         open_nodes = [("", trie)]
         while open_nodes:
             text, node = open_nodes.pop()
             del last[len(text):]
             if "" in node:
-                tokens = [self.last_token(text, last, self.end)]
-                rest = len(text) - len(tokens[0]) + len(self.end)
+                token = self.last_token(text, last, self.end)
+                ids, rest = [self.ids[token]], len(text) - len(token) + len(self.end)
                 while rest:
-                    tokens.append(last[rest])
+                    ids.append(self.ids[last[rest]])
                     rest -= len(last[rest])
-                encoded[text] = [self.ids[t] for t in reversed(tokens)]
-            if len(node) > ("" in node):
-                last.append(self.last_token(text, last) if text else "")
-                open_nodes.extend((text + letter, child) for letter, child in node.items() if letter)
+                encoded[text] = ids[::-1]
+            last.append(None)
+            open_nodes.extend((text + letter, child) for letter, child in node.items() if letter)
         return encoded
 
+    def words_of(self, text: str) -> list[str]:
+        """The words of a text, split by the file's own rules.  Printable ASCII needs only two of them."""
+        if text.isascii() and text.isprintable() and " " not in text:
+            return self.find_words(text.lower())
+        return [word for word, _ in self.split_words(self.normalize(text))]
+
     def encode_chunks(self, chunks: Iterable[str]) -> dict[str, list[int]]:
-        """The ids of texts without white space, in which words, signs and added tokens may touch."""
-        pieces = {}
-        for chunk in chunks:
-            parts = self.split_added(chunk) if self.split_added else [chunk]
-            pieces[chunk] = [part if part in self.added else [word for word, _ in self.split_words(self.normalize(part))]
-                             for part in parts if part]
-        codes = self.encode_words({word for parts in pieces.values() for part in parts if isinstance(part, list) for word in part})
-        return {chunk: [i for part in parts for i in ([self.added[part]] if isinstance(part, str) else [i for w in part for i in codes[w]])]
-                for chunk, parts in pieces.items()}
+        """The ids of texts in which words, signs and added tokens may touch."""
+        parts = {chunk: self.split_added(chunk) if self.split_added else [chunk] for chunk in chunks}
+        words = {text: self.words_of(text) for text in {part for found in parts.values() for part in found} if text not in self.added}
+        codes = self.encode_words({word for found in words.values() for word in found})
+        ids = {text: [i for word in found for i in codes[word]] for text, found in words.items()}
+        ids |= {token: [i] for token, i in self.added.items()}
+        return {chunk: ids[found[0]] if len(found) == 1 else [i for part in found for i in ids[part]] for chunk, found in parts.items()}
 
 
 def definition(path: str | None) -> str:
@@ -136,27 +151,38 @@ def lists(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), values)
 
 
+def parts(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """(start, length) of consecutive rows whose sizes add up to about ``limit``; a larger row stands alone."""
+    part = np.cumsum(sizes.to_numpy()) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    return ((a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def encoded(text: Column, path: str | None = None) -> Column:
     """The token ids of a text column, as the tokenizers library gives them without special tokens added.
 
     Strings of special tokens inside a text become their ids, as there.  Null and empty texts have no
-    ids.  Whole texts of any length are encoded.  A task keeps the words of one batch in memory."""
+    ids.  Whole texts of any length are encoded.  A task remembers up to ``KNOWN`` pieces of text."""
     content = definition(path)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, known = Vocabulary(content), {}
-        for texts in batches:
-            chunks = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-            distinct = chunks.flatten().dictionary_encode()
-            names = distinct.dictionary.to_pylist()
-            new = vocabulary.encode_chunks(name for name in names if name not in known)
-            known = {name: new[name] if name in new else known[name] for name in names}
-            sizes = np.fromiter(map(len, known.values()), np.int64, len(known))
-            codes = lists(pa.array([i for ids in known.values() for i in ids], pa.int32()), np.cumsum(sizes))
-            at = distinct.indices.to_numpy()
-            ends = np.concatenate([[0], np.cumsum(sizes[at])])[np.cumsum(chunks.value_lengths().to_numpy())]
-            yield lists(codes.take(distinct.indices).flatten(), ends)
+        for batch in batches:
+            done = [pa.array([], pa.list_(pa.int32()))]
+            for part in parts(pc.fill_null(pc.binary_length(batch), 0), PART):
+                chunks = pc.ascii_split_whitespace(pc.fill_null(batch.slice(*part), ""))
+                pieces = chunks.flatten().dictionary_encode()
+                names = pieces.dictionary.to_pylist()
+                if len(known) > KNOWN:
+                    known = {}
+                known |= vocabulary.encode_chunks(name for name in names if name not in known)
+                ids = [known[name] for name in names]
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+                codes = lists(pa.array(chain.from_iterable(ids), pa.int32()), np.cumsum(sizes))
+                ends = np.concatenate([[0], np.cumsum(sizes[pieces.indices.to_numpy()])])[np.cumsum(chunks.value_lengths().to_numpy())]
+                done.append(lists(codes.take(pieces.indices).flatten(), ends))
+            yield pa.concat_arrays(done)
 
     return encode(text)
 
@@ -172,11 +198,14 @@ def decoded(ids: Column, path: str | None = None) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(Vocabulary(content).texts(), pa.string())
         for batch in batches:
-            batch = pc.fill_null(batch, pa.scalar([], batch.type)) if batch.null_count else batch
-            flat, ends = batch.flatten(), np.cumsum(batch.value_lengths().to_numpy())
-            valid = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), False)
-            texts = tokens.take(pc.if_else(valid, flat, None))
-            kept = np.concatenate([[0], np.cumsum(texts.is_valid().to_numpy(zero_copy_only=False))])
-            yield pc.binary_join(lists(texts.drop_null(), kept[ends]), " ")
+            done = [pa.array([], pa.string())]
+            for part in parts(pc.fill_null(pc.list_value_length(batch), 0), PART):
+                rows = batch.slice(*part)
+                flat, ends = rows.flatten(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
+                valid = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), False)
+                texts = tokens.take(pc.if_else(valid, flat, None))
+                kept = np.concatenate([[0], np.cumsum(texts.is_valid().to_numpy(zero_copy_only=False))])
+                done.append(pc.binary_join(lists(texts.drop_null(), kept[ends]), " "))
+            yield pa.concat_arrays(done)
 
     return decode(ids)
