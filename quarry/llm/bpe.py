@@ -22,11 +22,27 @@ from tokenizers import Tokenizer
 
 WORD_FILE = "word_bpe_49k.json"
 #: Bytes of text, or tokens, that are worked on at a time.
-PART = 1 << 22
-#: Encoded pieces of text that a task remembers.
+PART = 1 << 21
+#: Encoded pieces of text, and pairs of tokens, that a task remembers.
 KNOWN = 1 << 18
 
 
+def trie(words: Iterable[str]) -> Iterator[tuple[str, int]]:
+    """The trie of the distinct words as a list in depth-first order.
+
+    Each word comes with the number of nodes, counted from the root, that it shares with the word
+    before it.  This takes no more memory than the words."""
+    before = ""
+    for word in sorted(set(words)):
+        shared = 0
+        for a, b in zip(before, word):
+            if a != b:
+                break
+            shared += 1
+        yield word, shared
+        before = word
+
+
 class Vocabulary:
     """The merges of a tokenizer file, and the encoding of words by them."""
 
@@ -50,14 +66,6 @@ class Vocabulary:
         rules = Tokenizer.from_str(definition)
         self.normalize, self.split_words = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
 
-    def texts(self) -> list[str | None]:
-        """The tokens by id."""
-        tokens = {**self.ids, **self.added}
-        by_id: list[str | None] = [None] * (max(tokens.values()) + 1)
-        for token, at in tokens.items():
-            by_id[at] = token
-        return by_id
-
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether the merges leave these two tokens side by side.
 
@@ -102,27 +110,17 @@ class Vocabulary:
 
         A node's state is the last token of its path.  It follows from the states above it, so a
         beginning that many words share is encoded once."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for letter in word:
-                node = node.setdefault(letter, {})
-            node[""] = True  # a word ends here
         encoded = {}
-        last: list[str | None] = []
-        open_nodes = [("", trie)]
-        while open_nodes:
-            text, node = open_nodes.pop()
-            del last[len(text):]
-            if "" in node:
-                token = self.last_token(text, last, self.end)
-                ids, rest = [self.ids[token]], len(text) - len(token) + len(self.end)
-                while rest:
-                    ids.append(self.ids[last[rest]])
-                    rest -= len(last[rest])
-                encoded[text] = ids[::-1]
-            last.append(None)
-            open_nodes.extend((text + letter, child) for letter, child in node.items() if letter)
+        last: list[str | None] = [None]
+        for word, shared in trie(words):
+            del last[shared + 1:]
+            last += [None] * (len(word) - shared)
+            token = self.last_token(word, last, self.end)
+            ids, rest = [self.ids[token]], len(word) - len(token) + len(self.end)
+            while rest:
+                ids.append(self.ids[last[rest]])
+                rest -= len(last[rest])
+            encoded[word] = ids[::-1]
         return encoded
 
     def words_of(self, text: str) -> list[str]:
@@ -147,6 +145,16 @@ def definition(path: str | None) -> str:
         return file.read()
 
 
+def token_texts(definition: str) -> pa.Array:
+    """The tokens of a file by id."""
+    content = json.loads(definition)
+    tokens = {**content["model"]["vocab"], **{a["content"]: a["id"] for a in content["added_tokens"]}}
+    by_id: list[str | None] = [None] * (max(tokens.values()) + 1)
+    for token, at in tokens.items():
+        by_id[at] = token
+    return pa.array(by_id, pa.string())
+
+
 def lists(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), values)
 
@@ -162,27 +170,28 @@ def encoded(text: Column, path: str | None = None) -> Column:
     """The token ids of a text column, as the tokenizers library gives them without special tokens added.
 
     Strings of special tokens inside a text become their ids, as there.  Null and empty texts have no
-    ids.  Whole texts of any length are encoded.  A task remembers up to ``KNOWN`` pieces of text."""
+    ids.  Whole texts of any length are encoded.  The memory of a task is bounded by
+    ``PART``, ``KNOWN`` and its longest text."""
     content = definition(path)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, known = Vocabulary(content), {}
         for batch in batches:
-            done = [pa.array([], pa.list_(pa.int32()))]
             for part in parts(pc.fill_null(pc.binary_length(batch), 0), PART):
                 chunks = pc.ascii_split_whitespace(pc.fill_null(batch.slice(*part), ""))
                 pieces = chunks.flatten().dictionary_encode()
                 names = pieces.dictionary.to_pylist()
-                if len(known) > KNOWN:
-                    known = {}
+                if len(known) > KNOWN:  # keep what this part uses, which holds the common words
+                    known = {name: known[name] for name in names if name in known}
+                if len(vocabulary.apart) > KNOWN:
+                    vocabulary.apart.clear()
                 known |= vocabulary.encode_chunks(name for name in names if name not in known)
                 ids = [known[name] for name in names]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids))
                 codes = lists(pa.array(chain.from_iterable(ids), pa.int32()), np.cumsum(sizes))
                 ends = np.concatenate([[0], np.cumsum(sizes[pieces.indices.to_numpy()])])[np.cumsum(chunks.value_lengths().to_numpy())]
-                done.append(lists(codes.take(pieces.indices).flatten(), ends))
-            yield pa.concat_arrays(done)
+                yield lists(codes.take(pieces.indices).flatten(), ends)
 
     return encode(text)
 
@@ -196,16 +205,14 @@ def decoded(ids: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(Vocabulary(content).texts(), pa.string())
+        tokens = token_texts(content)
         for batch in batches:
-            done = [pa.array([], pa.string())]
             for part in parts(pc.fill_null(pc.list_value_length(batch), 0), PART):
                 rows = batch.slice(*part)
                 flat, ends = rows.flatten(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
                 valid = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), False)
                 texts = tokens.take(pc.if_else(valid, flat, None))
                 kept = np.concatenate([[0], np.cumsum(texts.is_valid().to_numpy(zero_copy_only=False))])
-                done.append(pc.binary_join(lists(texts.drop_null(), kept[ends]), " "))
-            yield pa.concat_arrays(done)
+                yield pc.binary_join(lists(texts.drop_null(), kept[ends]), " ")
 
     return decode(ids)
