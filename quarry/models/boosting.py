@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import uniform_from_key
+from quarry.operators.quantiles import exact_quantiles
 
 #: Random groups of training rows; a tree's sample is a set of whole groups.
 GROUPS = 32
@@ -89,10 +90,11 @@ def boost_stumps(data: DataFrame, key: str, features: Sequence[str], targets: Se
     of_target = np.array([tgts.index(t) for t, _ in models])
     rate, which = np.array([r for _, r in models]), np.arange(len(models))
     probs = [i / n_bins for i in range(1, n_bins)]
-    row = data.where(F.col("fold") > 0).agg(
-        *[F.percentile(F.col(f).cast("double"), probs).alias(f) for f in feats], *[F.avg(F.col(t).cast("double")).alias(f"_m_{t}") for t in tgts]).first()
+    train = data.where(F.col("fold") > 0)
+    cuts = exact_quantiles(train, feats, probs)
+    row = train.agg(*[F.avg(F.col(t).cast("double")).alias(f"_m_{t}") for t in tgts]).first()
     init = np.array([row[f"_m_{t}"] or 0.0 for t in tgts])
-    groups = cell_sums(data, key, feats, tgts, {f: sorted(set(row[f] or [])) for f in feats}, init, n_bins, seed)
+    groups = cell_sums(data, key, feats, tgts, {f: sorted(set(cuts[f]) - {None}) for f in feats}, init, n_bins, seed)
     weights = np.zeros((len(feats) * n_bins, len(models)))
     influence = np.zeros((len(models), len(feats)))
     shape = (len(feats), n_bins, len(models))

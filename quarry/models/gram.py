@@ -1,7 +1,7 @@
 """Sufficient statistics of linear models, gathered in one distributed aggregate.
 
-For columns v_1..v_k the count, the sums and the cross-product sums
-sum(v_i * v_j) determine every least-squares quantity: coefficients, residual
+For columns v_1..v_k the count, the means and the centred cross-product sums
+determine every least-squares quantity: coefficients, residual
 sums of squares, standard errors, penalised fits, principal components and
 partial least squares.  ``gram`` computes them in one partial aggregate (per
 group, e.g. per fold); only the k x k result reaches the driver, where the
@@ -22,55 +22,71 @@ from pyspark.sql import functions as F
 
 @dataclass
 class Moments:
+    """Row count, means and centred cross-products.  Centring inside the aggregate keeps all digits
+    of columns whose mean is large against their spread."""
     names: list[str]
     n: float
-    sums: np.ndarray
+    means: np.ndarray
     cross: np.ndarray
+    #: Per column the scatter that rounding may leave where nothing varies.
+    noise: np.ndarray | float = 0.0
 
     def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.names, self.n + other.n, self.sums + other.sums, self.cross + other.cross)
+        n = self.n + other.n
+        if not n:
+            return self
+        apart = other.means - self.means
+        return Moments(self.names, n, self.means + apart * other.n / n,
+                       self.cross + other.cross + np.outer(apart, apart) * self.n * other.n / n, np.maximum(self.noise, other.noise))
 
     def __sub__(self, other: "Moments") -> "Moments":
-        return Moments(self.names, self.n - other.n, self.sums - other.sums, self.cross - other.cross)
+        n = self.n - other.n
+        if n <= 0:
+            return Moments(self.names, 0.0, np.zeros_like(self.means), np.zeros_like(self.cross))
+        means = (self.means * self.n - other.means * other.n) / n
+        apart = other.means - means
+        return Moments(self.names, n, means, self.cross - other.cross - np.outer(apart, apart) * n * other.n / self.n,
+                       np.maximum(self.noise, 1e-11 * np.diag(self.cross)))
 
     def idx(self, cols: Sequence[str]) -> list[int]:
         return [self.names.index(c) for c in cols]
 
     def mean(self, cols: Sequence[str]) -> np.ndarray:
-        return self.sums[self.idx(cols)] / self.n
+        return self.means[self.idx(cols)]
 
     def scatter(self, a: Sequence[str], b: Sequence[str]) -> np.ndarray:
         """Centred cross-product sums: sum (a - mean a)(b - mean b); exactly 0 for a constant column."""
         ia, ib = self.idx(a), self.idx(b)
-        centred = self.cross[np.ix_(ia, ib)] - np.outer(self.sums[ia], self.sums[ib]) / self.n
-        return np.where(np.outer(self.varies[ia], self.varies[ib]), centred, 0.0)
+        return np.where(np.outer(self.varies[ia], self.varies[ib]), self.cross[np.ix_(ia, ib)], 0.0)
 
     @property
     def varies(self) -> np.ndarray:
-        """Which columns vary: their scatter exceeds the rounding error of their squares."""
-        squares = np.diag(self.cross)
-        return squares - self.sums ** 2 / self.n > 1e-11 * squares
+        """Which columns vary by more than rounding."""
+        return np.diag(self.cross) > self.noise
+
+
+def no_moments(names: Sequence[str]) -> Moments:
+    """The moments of no rows."""
+    k = len(names)
+    return Moments(list(names), 0.0, np.zeros(k), np.zeros((k, k)))
 
 
 def gram(df: DataFrame, columns: Sequence[str], group_col: str | None = None) -> dict:
     """Moments of ``columns`` over rows where all of them are non-null, per group."""
     cols = list(columns)
     complete = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    v = {c: F.col(c).cast("double") for c in cols}
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(v[c]).alias(f"s{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(v[a] * v[cols[j]]).alias(f"c{i}_{j}"))
-    grouped = complete.groupBy(group_col) if group_col else complete
+    v = [F.col(c).cast("double") for c in cols]
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    aggs = [F.count(F.lit(1)), *[F.avg(x) for x in v], *[F.covar_pop(v[i], v[j]) for i, j in pairs]]
+    grouped = complete.groupBy(group_col) if group_col else complete.groupBy()
     out = {}
-    for row in grouped.agg(*aggs).collect():
-        k = len(cols)
-        cross = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                cross[i, j] = cross[j, i] = row[f"c{i}_{j}"] or 0.0
-        sums = np.array([row[f"s{i}"] or 0.0 for i in range(k)])
-        out[row[group_col] if group_col else None] = Moments(cols, float(row["n"]), sums, cross)
+    for key, n, *values in (r if group_col else (None, *r) for r in grouped.agg(*aggs).collect()):
+        moments = no_moments(cols)
+        if n:
+            moments.n, moments.means = float(n), np.array(values[:len(cols)])
+            for (i, j), covariance in zip(pairs, values[len(cols):]):
+                moments.cross[i, j] = moments.cross[j, i] = covariance * n
+        out[key] = moments
     return out
 
 
@@ -109,34 +125,27 @@ def ols(m: Moments, predictors: Sequence[str], target: str, tol: float = 1e-10)
     """Least squares with an intercept.  A predictor that is (numerically) a linear
     combination of earlier ones is aliased: NaN coefficient, dropped from the fit."""
     preds = list(predictors)
-    sxx = m.scatter(preds, preds)
-    sxy = m.scatter(preds, [target])[:, 0]
     syy = m.scatter([target], [target])[0, 0]
+    raw = m.scatter(preds, preds)
+    # On the scale of correlations, so that the units of the predictors don't matter.
+    spread = np.sqrt(np.diag(raw))
+    unit = np.where(spread > 0, spread, 1.0)
+    sxx, sxy = raw / np.outer(unit, unit), m.scatter(preds, [target])[:, 0] / unit
     kept: list[int] = []
-    for j in range(len(preds)):
-        trial = kept + [j]
-        sub = sxx[np.ix_(trial, trial)]
-        if sxx[j, j] <= 0:
-            continue
-        # residual variance of predictor j given the kept ones
-        if kept:
-            a = sxx[np.ix_(kept, kept)]
-            b = sxx[np.ix_(kept, [j])][:, 0]
-            resid = sxx[j, j] - b @ np.linalg.solve(a, b)
-        else:
-            resid = sxx[j, j]
-        if resid > tol * max(sxx[j, j], 1e-300) and np.linalg.cond(sub) < 1e14:
+    for j in np.flatnonzero(spread > 0).tolist():
+        # The part of predictor j that the kept ones leave over.
+        beside = sxx[np.ix_(kept, [j])][:, 0]
+        if 1 - (beside @ np.linalg.solve(sxx[np.ix_(kept, kept)], beside) if kept else 0.0) > tol:
             kept.append(j)
     coef = np.full(len(preds), np.nan)
     xbar = m.mean(preds)
-    ybar = m.sums[m.names.index(target)] / m.n
+    ybar = m.mean([target])[0]
     if kept:
-        a = sxx[np.ix_(kept, kept)]
-        beta = np.linalg.solve(a, sxy[kept])
-        coef[kept] = beta
+        beta = np.linalg.solve(sxx[np.ix_(kept, kept)], sxy[kept])
+        coef[kept] = beta / unit[kept]
         rss = float(syy - sxy[kept] @ beta)
-        intercept = float(ybar - xbar[kept] @ beta)
-        inv = np.linalg.inv(a)
+        intercept = float(ybar - xbar[kept] @ coef[kept])
+        inv = np.linalg.inv(sxx[np.ix_(kept, kept)]) / np.outer(unit[kept], unit[kept])
     else:
         rss, intercept, inv = float(syy), float(ybar), np.zeros((0, 0))
     rank = len(kept) + 1
@@ -161,14 +170,9 @@ def ols(m: Moments, predictors: Sequence[str], target: str, tol: float = 1e-10)
 def sse(m: Moments, fit_predictors: Sequence[str], intercept: float, coef: np.ndarray, target: str) -> float:
     """Sum of squared errors of a linear predictor over the rows summarised by ``m``."""
     w = np.nan_to_num(np.asarray(coef, dtype=float))
-    ix = m.idx(list(fit_predictors))
-    iy = m.names.index(target)
-    s_xx = m.cross[np.ix_(ix, ix)]
-    s_xy = m.cross[ix, iy]
-    s_x = m.sums[ix]
-    val = (m.cross[iy, iy] - 2 * intercept * m.sums[iy] - 2 * w @ s_xy
-           + m.n * intercept ** 2 + 2 * intercept * (w @ s_x) + w @ s_xx @ w)
-    return float(max(val, 0.0))
+    ix, iy = m.idx(list(fit_predictors)), m.names.index(target)
+    spread = m.cross[iy, iy] - 2 * w @ m.cross[ix, iy] + w @ m.cross[np.ix_(ix, ix)] @ w
+    return float(max(spread, 0.0) + m.n * (m.means[iy] - intercept - w @ m.means[ix]) ** 2)
 
 
 def standardized(m: Moments, predictors: Sequence[str], target: str, ddof: int = 1):
@@ -180,4 +184,4 @@ def standardized(m: Moments, predictors: Sequence[str], target: str, ddof: int =
     safe = np.where(sd > 0, sd, 1.0)
     r = sxx / np.outer(safe, safe)
     c = sxy / safe
-    return r, c, sd, m.mean(predictors), m.sums[m.names.index(target)] / m.n
+    return r, c, sd, m.mean(predictors), m.mean([target])[0]

@@ -81,14 +81,15 @@ def pcr(m: Moments, predictors: Sequence[str], target: str, ncomp: int) -> Linea
     r, c, sd, xbar, ybar = standardized(m, predictors, target, ddof=1)
     corr = r / (m.n - 1)
     vals, vecs = np.linalg.eigh(corr)
-    order = np.argsort(vals)[::-1]
+    # A component without variance, as constant or repeated predictors leave, explains nothing.
+    order = [i for i in np.argsort(vals)[::-1] if vals[i] > 1e-10]
     v = vecs[:, order[:ncomp]]
     # scores T = Z V; T'T = V' Z'Z V, T'y = V' Z'y
     ztz = r
     zty = c
     tt = v.T @ ztz @ v
-    alpha = np.linalg.solve(tt, v.T @ zty) if ncomp > 0 else np.zeros(0)
-    gamma = v @ alpha if ncomp > 0 else np.zeros(len(sd))
+    alpha = np.linalg.solve(tt, v.T @ zty)
+    gamma = v @ alpha
     return _from_standardized(gamma, sd, xbar, ybar, predictors)
 
 
@@ -124,4 +125,4 @@ def pls(m: Moments, predictors: Sequence[str], target: str, ncomp: int) -> Linea
 
 
 def intercept_only(m: Moments, predictors: Sequence[str], target: str) -> LinearFit:
-    return LinearFit(list(predictors), float(m.sums[m.names.index(target)] / m.n), np.zeros(len(predictors)))
+    return LinearFit(list(predictors), float(m.mean([target])[0]), np.zeros(len(predictors)))

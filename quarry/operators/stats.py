@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from quarry.functions.cleaning import finite_or_null
 from quarry.functions.stats import sample_sd
+from quarry.operators.quantiles import exact_quantiles
 
 
 def equal_width_histogram(df: DataFrame, value_col: str, bins: int = 10) -> DataFrame:
@@ -86,16 +87,16 @@ def describe(df: DataFrame, columns: Sequence[str], approx: bool = False,
     """One row per column: count, mean, std, min, p25, p50, p75, max.
 
     Null, NaN and infinity are skipped.  Quartiles interpolate linearly at
-    p * (n - 1) (``percentile``); with ``approx`` they come from a bounded
-    quantile sketch (``percentile_approx``) whose memory does not grow with
-    the number of distinct values.
+    p * (n - 1) and are exact (``exact_quantiles``); with ``approx`` they come
+    from a quantile sketch, which takes one pass fewer.
     """
     clean = df.select(*[(finite_or_null(c) if _is_floating(df, c) else F.col(c)).cast("double").alias(c)
                         for c in columns])
+    quartiles = [0.25, 0.5, 0.75]
+    exact = {} if approx else exact_quantiles(clean, columns, quartiles)
     aggs = []
     for c in columns:
-        q = (F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy) if approx
-             else F.percentile(c, [0.25, 0.5, 0.75]))
+        q = F.percentile_approx(c, quartiles, accuracy) if approx else F.array(*[F.lit(v) for v in exact[c]]).cast("array<double>")
         aggs.append(F.struct(
             F.count(c).alias("count"), F.avg(c).alias("mean"), sample_sd(c).alias("std"),
             F.min(c).alias("min"), q.alias("q"), F.max(c).alias("max")).alias(c))

@@ -10,12 +10,13 @@ complete rows keeps its rows in every table, with null statistics.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.distributions import t_two_sided_p_value
-from quarry.models.gram import Moments, gram_per_target, ols
+from quarry.models.gram import Moments, gram_per_target, no_moments, ols
 from quarry.models.linear import forward_path, lasso, pcr, pls, ridge
 from quarry.plans.panel import PREDICTORS, TARGETS, model_rows
 
@@ -32,8 +33,8 @@ def all_target_moments(df: DataFrame) -> dict[str, Moments]:
     got = gram_per_target(df, PREDICTORS, TARGETS, target_name="y")
     out = {}
     for t in TARGETS:
-        m = got.get(t) or Moments(PREDICTORS + ["y"], 0.0, np.zeros(9), np.zeros((9, 9)))
-        out[t] = Moments(PREDICTORS + [t], m.n, m.sums, m.cross)
+        m = got.get(t) or no_moments(PREDICTORS + ["y"])
+        out[t] = replace(m, names=PREDICTORS + [t])
     return out
 
 

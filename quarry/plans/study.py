@@ -13,15 +13,17 @@ training rows); tree ensembles are MLlib forests.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import uniform_from_key
-from quarry.models.gram import LinearFit, Moments, gram_per_target, ols, sse
+from quarry.models.gram import LinearFit, Moments, gram_per_target, no_moments, ols, sse
 from quarry.models.linear import intercept_only, lasso, pcr, pls, ridge
 from quarry.models.trees import assemble, forest, spread
+from quarry.operators.quantiles import exact_quantiles
 from quarry.operators.rows import exact_split
 from quarry.plans.inequality import PCR_COMPONENTS, PLS_COMPONENTS
 from quarry.plans.panel import PREDICTORS, TARGETS, complete_panel, imputation_table, join_model_table, parse_panel
@@ -65,9 +67,8 @@ def study_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_moments(by_fold: dict, target: str, names: Sequence[str]) -> tuple[Moments, Moments, dict]:
-    folds = {f: Moments(list(names), m.n, m.sums, m.cross) for (t, f), m in by_fold.items() if t == target}
-    k = len(names)
-    empty = Moments(list(names), 0.0, np.zeros(k), np.zeros((k, k)))
+    folds = {f: replace(m, names=list(names)) for (t, f), m in by_fold.items() if t == target}
+    empty = no_moments(names)
     train = empty
     for f, m in folds.items():
         if f != 0:
@@ -370,8 +371,8 @@ def importance_impurity(spark: SparkSession, tables_dir: str, rates: Sequence[fl
     out = []
     for t in TARGETS:
         train = complete.where((F.col("fold") > 0) & F.col(t).isNotNull())
-        cuts = train.agg(F.percentile(t, [0.2, 0.4, 0.6, 0.8]).alias("q")).first()["q"]
-        if not cuts:
+        cuts = exact_quantiles(train, [t], [0.2, 0.4, 0.6, 0.8])[t]
+        if None in cuts:
             continue
         label = sum((F.col(t) > F.lit(float(c))).cast("double") for c in cuts)
         data = assemble(train.withColumn("label", label), PREDICTORS)
