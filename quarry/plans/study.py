@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import uniform_from_key
 from quarry.models.gram import LinearFit, Moments, gram_per_target, no_moments, ols, sse
 from quarry.models.linear import intercept_only, lasso, pcr, pls, ridge
+from quarry.models.splines import Spline, fit_additive, grouped_moments, quantile_knots
 from quarry.models.trees import assemble, forest, spread
 from quarry.operators.quantiles import exact_quantiles
 from quarry.operators.rows import exact_split
@@ -135,42 +136,35 @@ def _coefs(fit: LinearFit) -> tuple[float, np.ndarray]:
     return fit.intercept, fit.coef
 
 
-def natural_spline_basis(x: Column, knots: Sequence[float], name: str) -> list[Column]:
-    """Natural cubic spline basis without the constant: x and K - 2 truncated-cube terms."""
-    k = len(knots)
-    cols = [x.alias(f"{name}__1")]
-    last = knots[-1]
+KNOTS = 10
 
-    def d(j: int) -> Column:
-        return (F.pow(F.greatest(x - F.lit(knots[j]), F.lit(0.0)), 3)
-                - F.pow(F.greatest(x - F.lit(last), F.lit(0.0)), 3)) / F.lit(last - knots[j])
-    for j in range(k - 2):
-        cols.append((d(j) - d(k - 2)).alias(f"{name}__{j + 2}"))
-    return cols
+
+def additive_scores(rows: DataFrame, target: str, terms: Sequence[tuple[str, int]]) -> tuple | None:
+    """(n_train, n_test, (mse, r2)) of one smooth curve per (predictor, degrees of freedom)."""
+    columns = [c for c, _ in terms]
+    complete = rows.where(F.greatest(*[F.col(p).isNull() for p in {*PREDICTORS, *columns, target}]) == F.lit(False))
+    train_rows = complete.where(F.col("fold") > 0)
+    centre = train_rows.agg(F.avg(target)).first()[0]
+    if centre is None:
+        return None
+    knots = quantile_knots(train_rows, columns, KNOTS)
+    splines = [Spline(knots[c]) for c in columns]
+
+    def expand(x: np.ndarray) -> np.ndarray:
+        return np.column_stack([*[s.basis(x[:, i]) for i, s in enumerate(splines)], x[:, -1] - centre])
+
+    names = [f"{c}__{i}" for c, s in zip(columns, splines) for i in range(s.size)]
+    part = complete.withColumn("_part", (F.col("fold") > 0).cast("int"))
+    moments = grouped_moments(part, [*columns, target], "_part", expand, [*names, "y"])
+    train, test = moments[1], moments.get(0, no_moments([*names, "y"]))
+    if train.n < 3:
+        return None
+    fit = fit_additive(train, "y", splines, [df for _, df in terms])
+    return int(train.n), int(test.n), _score(test, LinearFit(names, fit.intercept, fit.coef), "y")
 
 
 def _additive_scores(rows: DataFrame) -> dict:
-    out = {}
-    train_rows = rows.where(F.col("fold") > 0)
-    for t in TARGETS:
-        terms = SPLINE_TERMS[t]
-        qs = train_rows.agg(*[F.percentile(c, list(np.linspace(0, 1, df_ + 1))).alias(c) for c, df_ in terms]).first()
-        basis = []
-        for c, df_ in terms:
-            knots = sorted(set(qs[c])) if qs[c] else []
-            if len(knots) < 2:
-                basis.append(F.col(c).alias(f"{c}__1"))
-            else:
-                basis += natural_spline_basis(F.col(c).cast("double"), knots, c)
-        expanded = rows.select("fold", F.col(t).alias("y"), *PREDICTORS, *basis)
-        names = [n for n in expanded.columns if "__" in n]
-        complete = expanded.where(F.greatest(*[F.col(p).isNull() for p in PREDICTORS]) == F.lit(False))
-        by_fold = gram_per_target(complete.withColumnRenamed("y", t), names, [t], group_col="fold", target_name="y")
-        train, test, _ = _split_moments(by_fold, t, names + ["y"])
-        if train.n < 3:
-            continue
-        out[t] = (int(train.n), int(test.n), _score(test, ols(train, names, "y"), "y"))
-    return out
+    return {t: found for t in TARGETS if (found := additive_scores(rows, t, SPLINE_TERMS[t]))}
 
 
 def _forest_scores(rows: DataFrame, num_trees: int, subset: str, seed: int = SEED) -> dict:

@@ -16,15 +16,3 @@ def test_component_curve_laws(curve):
     for t in {r.target for r in curve}:
         assert math.isclose(by[(t, "pcr", 0)], by[(t, "pls", 0)], rel_tol=1e-12)
         assert math.isclose(by[(t, "pcr", 8)], by[(t, "pls", 8)], rel_tol=1e-6)
-
-
-def test_natural_spline_basis_is_linear_beyond_the_last_knot(spark):
-    from pyspark.sql import functions as F
-    knots = [0.0, 1.0, 2.0, 3.0]
-    df = spark.createDataFrame([(x,) for x in [3.0, 4.0, 5.0, 6.0]], "x double")
-    cols = study.natural_spline_basis(F.col("x"), knots, "x")
-    rows = df.select(*cols).collect()
-    for j in range(len(cols)):
-        vals = [r[j] for r in rows]
-        diffs = [b - a for a, b in zip(vals, vals[1:])]
-        assert all(math.isclose(d, diffs[0], rel_tol=1e-9, abs_tol=1e-9) for d in diffs)
