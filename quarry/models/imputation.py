@@ -1,10 +1,10 @@
 """Multiple imputation by bootstrapped regression and predictive mean matching.
 
 For each of ``m`` imputations (all carried through the same jobs as an extra
-key) the variables with gaps are visited in turn: a linear model of the
-variable on all the others is fitted from weighted Gram moments (Poisson(1)
-bootstrap weights derived from a seeded hash of the row key), every row gets a
-prediction, and each missing cell takes the observed value of a nearby donor:
+key) the variables with gaps are visited in turn: smooth curves of all other
+variables are fitted to a smooth curve of the variable from weighted
+cross-products (Poisson(1) bootstrap weights derived from a seeded hash of the
+row key), every row gets a prediction, and each missing cell takes the observed value of a nearby donor:
 the observed rows with the closest predictions just below and just above,
 one of them drawn with probability favouring the nearer.  Donors are found
 with windows inside prediction buckets (each bucket's edge donors are copied
@@ -20,12 +20,17 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import uniform_from_key
+from quarry.models.splines import Spline, fit_transforms, quantile_knots, weighted_moments
 from quarry.session import scratch_path
 
+#: Knots of the curves: each variable enters as a line and two bends.
+KNOTS = 4
+
 # Inverse CDF of Poisson(1): cumulative probabilities for k = 0..7.
 _POISSON1_CDF = [math.exp(-1) * sum(1 / math.factorial(j) for j in range(k + 1)) for k in range(8)]
 
@@ -38,55 +43,47 @@ def poisson1(u: Column) -> Column:
     return w.cast("double")
 
 
-def _fit_all(state: DataFrame, variables: Sequence[str], targets: Sequence[str], key: str,
-             seed: int, sweep: int) -> dict:
-    """Bootstrap-weighted least squares of each target on all other variables,
-    per imputation, from one aggregate over the state emitted once per target."""
-    k = len(variables)
-    arr = F.array(*[F.struct(F.lit(t).alias("_t"), F.col(f"_obs_{t}").alias("_o")) for t in targets])
-    long = state.select("imputation", key, *variables, F.explode(arr).alias("_p")) \
-        .where(F.col("_p._o")).select("imputation", key, *variables, F.col("_p._t").alias("_t"))
-    u = uniform_from_key(F.concat_ws(":", F.col(key), F.col("imputation").cast("string"), F.col("_t")),
-                         seed, f":boot:{sweep}")
-    w = poisson1(u)
-    aggs = [F.sum(w).alias("n")] + [F.sum(w * F.col(c)).alias(f"s{i}") for i, c in enumerate(variables)]
-    for i, a in enumerate(variables):
-        for j in range(i, k):
-            aggs.append(F.sum(w * F.col(a) * F.col(variables[j])).alias(f"c{i}_{j}"))
+def _fit_all(state: DataFrame, splines: dict[str, Spline], targets: Sequence[str], key: str,
+             seed: int, sweep: int) -> dict[tuple[int, int], tuple[float, np.ndarray]]:
+    """For each imputation and target, curves of all other variables that follow a curve of the target.
+
+    Every (imputation, target) has its own bootstrap weights.  All fits come from one pass over the state."""
+    def weight(t: str) -> Column:
+        u = uniform_from_key(F.concat_ws(":", F.col(key), F.col("imputation").cast("string"), F.lit(t)), seed, f":boot:{sweep}")
+        return F.when(F.col(f"_obs_{t}"), poisson1(u)).otherwise(F.lit(0.0))
+
+    columns = {v: [f"{v}__{i}" for i in range(s.size)] for v, s in splines.items()}
+    rows = state.select("imputation", F.array(*[weight(t) for t in targets]).alias("_weights"), *splines)
+    moments = weighted_moments(rows, list(splines), "imputation", "_weights", _expand(splines), [c for names in columns.values() for c in names])
     fits = {}
-    for row in long.groupBy("imputation", "_t").agg(*aggs).collect():
-        n = row["n"] or 0.0
-        s_ = np.array([row[f"s{i}"] or 0.0 for i in range(k)])
-        c = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                c[i, j] = c[j, i] = row[f"c{i}_{j}"] or 0.0
-        t = row["_t"]
-        ti = list(variables).index(t)
-        others = [i for i in range(k) if i != ti]
-        if n <= 0:
-            fits[(row["imputation"], t)] = (0.0, np.zeros(k - 1))
-            continue
-        mean = s_ / n
-        scatter = c - np.outer(s_, s_) / n
-        sxx = scatter[np.ix_(others, others)]
-        sxy = scatter[others, ti]
-        ridge = 1e-9 * max(np.trace(sxx), 1e-12)
-        beta = np.linalg.solve(sxx + ridge * np.eye(k - 1), sxy)
-        fits[(row["imputation"], t)] = (float(mean[ti] - mean[others] @ beta), beta)
+    for (imputation, at), m in moments.items():
+        others = [c for v, names in columns.items() if v != targets[at] for c in names]
+        fits[imputation, at] = fit_transforms(m, columns[targets[at]], others) if others else (0.0, np.zeros(0))
     return fits
 
 
-def _predictions(fits: dict, variables: Sequence[str], target: str, m: int) -> Column:
-    others = [v for v in variables if v != target]
-    expr = None
-    for imp in range(1, m + 1):
-        b0, beta = fits.get((imp, target), (0.0, np.zeros(len(others))))
-        val = F.lit(float(b0))
-        for b, c in zip(beta, others):
-            val = val + F.lit(float(b)) * F.col(c)
-        expr = F.when(F.col("imputation") == imp, val) if expr is None else expr.when(F.col("imputation") == imp, val)
-    return expr
+def _expand(splines: dict[str, Spline]):
+    ordered = list(splines.values())
+    return lambda x: np.column_stack([s.basis(x[:, i]) for i, s in enumerate(ordered)])
+
+
+def _predictions(fits: dict, splines: dict[str, Spline], targets: Sequence[str]) -> Column:
+    """Per row, what the fitted curves of the other variables predict for each target."""
+    names = [v for v, s in splines.items() for _ in range(s.size)]
+    expand = _expand(splines)
+
+    @F.arrow_udf("array<double>")
+    def predict(imputation: pa.Array, *values: pa.Array) -> pa.Array:
+        x = expand(np.column_stack([v.to_numpy(zero_copy_only=False) for v in values]))
+        out = np.zeros((len(x), len(targets)))
+        group = imputation.to_numpy()
+        for (i, at), (intercept, coef) in fits.items():
+            rows = group == i
+            others = [k for k, v in enumerate(names) if v != targets[at]]
+            out[rows, at] = intercept + x[np.ix_(rows, others)] @ coef
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * len(targets), pa.int32()), pa.array(out.ravel()))
+
+    return predict(F.col("imputation"), *[F.col(v) for v in splines])
 
 
 def _draw(long: DataFrame, key: str, seed: int, sweep: int, buckets: int) -> DataFrame:
@@ -137,6 +134,9 @@ def multiple_imputation(panel: DataFrame, key_cols: Sequence[str], variables: Se
                         m: int = 5, sweeps: int = 3, seed: int = 1, buckets: int | None = None) -> DataFrame:
     """(key..., variable, imputation, value) for every missing cell, ``m`` times.
 
+    Values are always observed ones.  A variable without any value therefore has null
+    values, and takes no part in filling the others.
+
     Each sweep refits every incomplete variable on the current completed values
     (one aggregate for all variables and imputations), draws new fills for all of
     them (one windowed job) and writes the state to the shared work folder."""
@@ -155,7 +155,10 @@ def multiple_imputation(panel: DataFrame, key_cols: Sequence[str], variables: Se
         .withColumn(key, F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]))
     summary = base.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(v).alias(v) for v in variables],
                        *[F.count_if(F.col(v).isNull()).alias(f"_gap_{v}") for v in variables]).first()
-    todo = [v for v in variables if summary[v] is not None and summary[f"_gap_{v}"] > 0]
+    # A variable without any value predicts nothing and has no donors.
+    known = [v for v in variables if summary[v] is not None]
+    todo = [v for v in known if summary[f"_gap_{v}"] > 0]
+    splines = {v: Spline(k) for v, k in quantile_knots(base, known, KNOTS).items()} if todo else {}
     if buckets is None:
         buckets = max(1, min(4096, summary["_n"] // 50_000))
     state = base.select(
@@ -164,10 +167,11 @@ def multiple_imputation(panel: DataFrame, key_cols: Sequence[str], variables: Se
         *[F.coalesce(F.col(v), F.lit(summary[v])).alias(v) for v in variables])
     state = materialise(state, "start")
     for sweep in range(sweeps if todo else 0):
-        fits = _fit_all(state, variables, todo, key, seed, sweep)
-        arr = F.array(*[F.struct(F.lit(t).alias("_t"), _predictions(fits, variables, t, m).alias("_pred"),
-                                 F.col(f"_obs_{t}").alias("_o"), F.col(t).alias("_v")) for t in todo])
-        long = state.select("imputation", key, F.explode(arr).alias("_p")).select(
+        fits = _fit_all(state, splines, todo, key, seed, sweep)
+        predicted = state.withColumn("_preds", _predictions(fits, splines, todo))
+        arr = F.array(*[F.struct(F.lit(t).alias("_t"), F.col("_preds")[i].alias("_pred"),
+                                 F.col(f"_obs_{t}").alias("_o"), F.col(t).alias("_v")) for i, t in enumerate(todo)])
+        long = predicted.select("imputation", key, F.explode(arr).alias("_p")).select(
             "imputation", key, "_p._t", "_p._pred", "_p._o", "_p._v")
         fills = _draw(long, key, seed, sweep, buckets)
         wide = fills.groupBy("imputation", key).pivot("_t", todo).agg(F.first("_fill"))

@@ -102,33 +102,42 @@ def smoothing(products: np.ndarray, penalty: np.ndarray, freedom: float) -> floa
 
 
 def grouped_moments(rows: DataFrame, columns: Sequence[str], group: str, change: Callable[[np.ndarray], np.ndarray], names: Sequence[str]) -> dict[int, Moments]:
-    """Moments of the columns that ``change`` makes of the given ones, per value of the integer ``group``.
+    """Moments of the columns that ``change`` makes of the given ones, per value of the integer ``group``."""
+    read = rows.select(F.col(group).alias("_group"), *columns).na.drop().withColumn("_weights", F.array(F.lit(1.0)))
+    return {g: m for (g, _), m in weighted_moments(read, columns, "_group", "_weights", change, names).items()}
+
+
+def weighted_moments(rows: DataFrame, columns: Sequence[str], group: str, weights: str, change: Callable[[np.ndarray], np.ndarray],
+                     names: Sequence[str]) -> dict[tuple[int, int], Moments]:
+    """The same for several weightings of the rows at once, under (group, place in the array ``weights``).
 
     Each task adds up its own rows, so what is shuffled and collected depends on the number of
-    groups and columns only.  The changed columns should lie near 0."""
+    groups, weightings and columns only.  The changed columns should lie near 0, and none may be null."""
     size = len(names) + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in filter(len, batches):
-            x = np.column_stack([np.ones(len(batch)), change(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]]))])
-            groups = batch.column(0).to_numpy()
+            x = np.column_stack([np.ones(len(batch)), change(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[2:]]))])
+            groups, weight = batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
             for g in np.unique(groups).tolist():
-                part = x[groups == g]
-                sums[g] = sums.get(g, 0) + part.T @ part
-        for g, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(size * size, g), pa.int32()), pa.array(np.arange(size * size), pa.int32()), pa.array(total.ravel())],
-                                             names=["group", "cell", "value"])
-
-    read = rows.select(F.col(group).cast("int"), *[F.col(c).cast("double") for c in columns]).na.drop()
-    products: dict[int, np.ndarray] = {}
-    for g, cell, value in read.mapInArrow(add_up, "group int, cell int, value double").groupBy("group", "cell").sum("value").collect():
-        products.setdefault(g, np.zeros(size * size))[cell] = value
+                part, of = x[groups == g], weight[groups == g]
+                for k in range(of.shape[1]):
+                    sums[g, k] = sums.get((g, k), 0) + (part * of[:, k:k + 1]).T @ part
+        for (g, k), total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(size * size, g), pa.int32()), pa.array(np.full(size * size, k), pa.int32()),
+                                              pa.array(np.arange(size * size), pa.int32()), pa.array(total.ravel())], names=["group", "k", "cell", "value"])
+
+    read = rows.select(F.col(group).cast("int"), weights, *[F.col(c).cast("double") for c in columns])
+    products: dict[tuple[int, int], np.ndarray] = {}
+    for g, k, cell, value in read.mapInArrow(add_up, "group int, k int, cell int, value double").groupBy("group", "k", "cell").sum("value").collect():
+        products.setdefault((g, k), np.zeros(size * size))[cell] = value
     out = {}
-    for g, flat in products.items():
+    for key, flat in products.items():
         total = flat.reshape(size, size)
-        n, means = total[0, 0], total[0, 1:] / total[0, 0]
-        out[g] = Moments(list(names), float(n), means, total[1:, 1:] - n * np.outer(means, means), 1e-12 * np.diag(total)[1:])
+        if total[0, 0] > 0:
+            n, means = total[0, 0], total[0, 1:] / total[0, 0]
+            out[key] = Moments(list(names), float(n), means, total[1:, 1:] - n * np.outer(means, means), 1e-12 * np.diag(total)[1:])
     return out
 
 
@@ -156,3 +165,28 @@ def fit_additive(train: Moments, target: str, splines: Sequence[Spline], freedom
         at += spline.size
     coef = np.linalg.lstsq(products + penalty, against, rcond=1e-13)[0]
     return AdditiveFit(float(train.mean([target])[0] - train.mean(names) @ coef), coef, used)
+
+
+def fit_transforms(m: Moments, of_target: Sequence[str], of_predictors: Sequence[str]) -> tuple[float, np.ndarray]:
+    """Curves of the predictors that together follow a curve of the target as closely as possible.
+
+    Alternating least squares: the predictors' curves are fitted to the target's, then the target's to
+    theirs, until both stay as they are.  Returns the intercept and the predictors' coefficients; what
+    they predict has variance 1 for a perfect fit and less otherwise."""
+    xx, yy = m.scatter(of_predictors, of_predictors) / m.n, m.scatter(of_target, of_target) / m.n
+    xy = m.scatter(of_predictors, of_target) / m.n
+    # Bootstrap samples of few rows may leave columns that are combinations of others.
+    xx = xx + 1e-8 * max(float(np.trace(xx)) / len(xx), 1e-12) * np.eye(len(xx))
+    yy = yy + 1e-8 * max(float(np.trace(yy)) / len(yy), 1e-12) * np.eye(len(yy))
+    curve = np.eye(len(yy))[0]  # the target itself
+    for _ in range(100):
+        curve = curve / np.sqrt(curve @ yy @ curve)
+        coef = np.linalg.solve(xx, xy @ curve)
+        changed = np.linalg.solve(yy, xy.T @ coef)
+        if not changed @ yy @ changed > 1e-20:
+            break
+        changed = changed / np.sqrt(changed @ yy @ changed)
+        if np.abs(changed - curve).max() < 1e-9:
+            break
+        curve = changed
+    return float(-m.mean(of_predictors) @ coef), coef

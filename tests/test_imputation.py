@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +50,17 @@ def test_fills_do_not_depend_on_the_number_of_buckets(panel):
     one, many = (multiple_imputation(panel, ["country_code", "year"], PANEL_VARIABLES, m=1, sweeps=1, seed=3, buckets=b) for b in (1, 50))
     assert many.where("value is null").count() == 0
     assert one.exceptAll(many).count() == 0 and one.count() == many.count()
+
+
+def test_curved_relations_and_variables_without_values(spark):
+    """Made-up rows: b is the square of a.  A line through them would fill gaps with middling values."""
+    dice = np.random.default_rng(6)
+    a = dice.normal(size=1500)
+    rows = [(i, float(x), None if i % 5 == 0 else float(x ** 2 + e), None) for i, (x, e) in enumerate(zip(a, dice.normal(size=1500) * 0.05))]
+    df = spark.createDataFrame(rows, "id long, a double, b double, none double")
+    fills = multiple_imputation(df, ["id"], ["a", "b", "none"], m=2, sweeps=2, seed=1).toPandas()
+    assert fills.groupby("variable").size().to_dict() == {"b": 600, "none": 3000}
+    assert fills.loc[fills.variable == "none", "value"].isna().all()
+    b = fills[fills.variable == "b"]
+    error = np.sqrt(np.mean((b.value - a[b.id] ** 2) ** 2))
+    assert error < 0.35 * np.std(a ** 2)
