@@ -6,6 +6,8 @@ Labelled homes (a sale price) are the training population; everything learned
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +127,34 @@ def home_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.select(KEY, F.explode(pairs).alias("p")).select(KEY, "p.feature", "p.value")
 
 
+PRICE_TERMS = ["lot_area", "year_built", "first_flr_sf", "second_flr_sf", "full_bath", "bedroom_abv_gr", "tot_rms_abv_grd",
+               "overall_qual", "house_style", "neighborhood", "neighborhood:first_flr_sf"]
+
+
+def home_price_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each feature, house style and neighbourhood adds to the price, all else being equal.
+
+    A square foot of the first floor may be worth more in one neighbourhood than in another.  Terms
+    that follow from earlier ones have no estimate."""
+    from quarry.functions.distributions import t_two_sided_p_value
+    from quarry.models.gram import ols
+    from quarry.operators.design import Design
+    homes = labelled(_homes(spark, tables_dir)).where(F.abs(LABEL) < float("inf"))
+    rows = []
+    if not homes.isEmpty():
+        design = Design.fit(homes, PRICE_TERMS)
+        fit = ols(design.moments(homes, LABEL), list(design.columns), LABEL)
+        free = fit.n - fit.rank
+        for i, (term, estimate) in enumerate(zip(["(intercept)", *design.columns], [fit.intercept, *fit.coef])):
+            if math.isnan(estimate):
+                rows.append((term, None, None, None, None))
+                continue
+            error = math.sqrt(fit.cov[i, i]) if free > 0 else None
+            t = float(estimate / error) if error else None
+            rows.append((term, float(estimate), error, t, t_two_sided_p_value(t, free) if t is not None else None))
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, p_value double")
+
+
 def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     from quarry.sources.csv import read_csv, write_csv
     path = output_path(spark, "csv_round_trip", tables_dir, "homes_csv")

@@ -10,14 +10,19 @@ movie.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quarry.functions.cleaning import epoch_to_timestamp, epoch_utc_year
 from quarry.functions.stats import sample_sd
+from quarry.operators.levels import factor_levels
 from quarry.operators.positions import evenly_spaced, slice_rows, take_rows, with_positions
 from quarry.operators.stats import box_stats, equal_width_histogram, modes
-from quarry.session import output_path
+from quarry.session import output_path, stored
 from quarry.sources.tables import read_table
 from quarry.sources.writers import write_table
 
@@ -220,6 +225,26 @@ def top_tags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "tag", "n")
 
 
+@F.arrow_udf(StringType())
+def plain_form(tags: pa.Array) -> pa.Array:
+    """Tags without outer white space, case and accents."""
+    def plain(tag: str) -> str:
+        letters = (c for c in unicodedata.normalize("NFD", tag.strip().lower()) if unicodedata.category(c) != "Mn")
+        return unicodedata.normalize("NFC", "".join(letters))
+    return pa.array([None if t is None else plain(t) for t in tags.to_pylist()], pa.string())
+
+
+def tag_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One numbered entry per tag, with all its spellings merged and the most usual one named."""
+    spellings = complete_tags(_tags(spark, tables_dir)).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    merged = (spellings.select(plain_form("tag").alias("plain"), "tag", "n").where("plain != ''").groupBy("plain").agg(
+        F.min(F.struct((-F.col("n")).alias("rarity"), "tag")).getField("tag").alias("usual_spelling"),
+        F.array_sort(F.collect_list("tag")).alias("spellings"), F.sum("n").alias("n")))
+    merged = stored(merged, "tag-spellings")
+    codes = factor_levels(merged, "plain")
+    return merged.join(codes, F.col("plain") == F.col("level")).select("code", F.col("plain").alias("tag"), "usual_spelling", "spellings", "n")
+
+
 def movie_tag_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete tag rows with their movie's title and genres.  The hot movie's
     tag partition is split by adaptive skew-join handling."""

@@ -13,7 +13,7 @@ from quarry.functions.text import SNOWBALL_ENGLISH_STOPWORDS, count_in, tokens
 from quarry.operators.text import remove_terms, term_counts, trim_terms
 from quarry.operators.timeseries import periods_between
 from quarry.session import output_path
-from quarry.sources.corpus import bad_names, corpus
+from quarry.sources.corpus import bad_names, corpus, read_text_files
 from quarry.sources.tables import read_table
 from quarry.sources.writers import write_table
 
@@ -33,6 +33,15 @@ def speech_corpus_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(corpus(files), output_path(spark, "speech_corpus_load", tables_dir, "corpus"))
 
 
+def speech_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The speech corpus from a folder of text files, one per speech, written as a table.
+
+    Files whose name does not parse go to a quarantine table."""
+    files = read_text_files(spark, folder)
+    write_table(bad_names(files), output_path(spark, "speech_files_load", folder, "quarantine"))
+    return write_table(corpus(files), output_path(spark, "speech_files_load", folder, "corpus"))
+
+
 def speech_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return term_counts(corpus(_speeches(spark, tables_dir)))
 
