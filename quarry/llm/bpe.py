@@ -22,9 +22,11 @@ from tokenizers import Tokenizer
 
 WORD_FILE = "word_bpe_49k.json"
 #: Bytes of text, or tokens, that are worked on at a time.
-PART = 1 << 21
+PART = 1 << 22
 #: Encoded pieces of text, and pairs of tokens, that a task remembers.
-KNOWN = 1 << 18
+KNOWN = 1 << 19
+#: Marks that often end a word.
+MARKS = ",.;:!?"
 
 
 def trie(words: Iterable[str]) -> Iterator[tuple[str, int]]:
@@ -145,16 +147,6 @@ def definition(path: str | None) -> str:
         return file.read()
 
 
-def token_texts(definition: str) -> pa.Array:
-    """The tokens of a file by id."""
-    content = json.loads(definition)
-    tokens = {**content["model"]["vocab"], **{a["content"]: a["id"] for a in content["added_tokens"]}}
-    by_id: list[str | None] = [None] * (max(tokens.values()) + 1)
-    for token, at in tokens.items():
-        by_id[at] = token
-    return pa.array(by_id, pa.string())
-
-
 def lists(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), values)
 
@@ -166,6 +158,14 @@ def parts(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     return ((a, b - a) for a, b in zip(cuts, cuts[1:]))
 
 
+def without_marks(chunk: str) -> tuple[str, str]:
+    """A chunk of text as a word and the marks after it, where the word rules part them anyway.
+
+    Most words then look the same wherever they stand in a sentence."""
+    word = chunk.rstrip(MARKS)
+    return (word, chunk[len(word):]) if word and word[-1].isalnum() else (chunk, "")
+
+
 def encoded(text: Column, path: str | None = None) -> Column:
     """The token ids of a text column, as the tokenizers library gives them without special tokens added.
 
@@ -176,20 +176,21 @@ def encoded(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, known = Vocabulary(content), {}
+        vocabulary, known = Vocabulary(content), {"": []}
         for batch in batches:
             for part in parts(pc.fill_null(pc.binary_length(batch), 0), PART):
                 chunks = pc.ascii_split_whitespace(pc.fill_null(batch.slice(*part), ""))
                 pieces = chunks.flatten().dictionary_encode()
-                names = pieces.dictionary.to_pylist()
+                pairs = [without_marks(chunk) for chunk in pieces.dictionary.to_pylist()]
+                used = set(chain.from_iterable(pairs))
                 if len(known) > KNOWN:  # keep what this part uses, which holds the common words
-                    known = {name: known[name] for name in names if name in known}
+                    known = {name: known[name] for name in used if name in known}
                 if len(vocabulary.apart) > KNOWN:
                     vocabulary.apart.clear()
-                known |= vocabulary.encode_chunks(name for name in names if name not in known)
-                ids = [known[name] for name in names]
+                known |= vocabulary.encode_chunks(name for name in used if name not in known)
+                ids = [known[word] + known[marks] if marks else known[word] for word, marks in pairs]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-                codes = lists(pa.array(chain.from_iterable(ids), pa.int32()), np.cumsum(sizes))
+                codes = lists(pa.array(np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))), np.cumsum(sizes))
                 ends = np.concatenate([[0], np.cumsum(sizes[pieces.indices.to_numpy()])])[np.cumsum(chunks.value_lengths().to_numpy())]
                 yield lists(codes.take(pieces.indices).flatten(), ends)
 
@@ -201,17 +202,21 @@ def decoded(ids: Column, path: str | None = None) -> Column:
 
     This is how the tokenizers library decodes with a file that names no decoder.  Ids that the
     vocabulary lacks are left out, null gives the empty text."""
-    content = definition(path)
+    content = json.loads(definition(path))
+    tokens = {**content["model"]["vocab"], **{a["content"]: a["id"] for a in content["added_tokens"]}}
+    by_id = sorted(tokens, key=tokens.get)
+    if [tokens[t] for t in by_id] != list(range(len(by_id))):
+        raise ValueError("only vocabularies with ids from 0 without gaps are supported")
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = token_texts(content)
+        table = pa.array(by_id, pa.string())
         for batch in batches:
-            for part in parts(pc.fill_null(pc.list_value_length(batch), 0), PART):
+            for part in parts(pc.fill_null(pc.list_value_length(batch), 0), PART // 8):
                 rows = batch.slice(*part)
                 flat, ends = rows.flatten(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
-                valid = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), False)
-                texts = tokens.take(pc.if_else(valid, flat, None))
+                valid = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table))), False)
+                texts = table.take(pc.if_else(valid, flat, None))
                 kept = np.concatenate([[0], np.cumsum(texts.is_valid().to_numpy(zero_copy_only=False))])
                 yield pc.binary_join(lists(texts.drop_null(), kept[ends]), " ")
 
