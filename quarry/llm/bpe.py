@@ -6,6 +6,7 @@ the texts together from the results with columnar operations."""
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -177,22 +178,26 @@ def encoded(text: Column, path: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, known = Vocabulary(content), {"": []}
-        for batch in batches:
-            for part in parts(pc.fill_null(pc.binary_length(batch), 0), PART):
-                chunks = pc.ascii_split_whitespace(pc.fill_null(batch.slice(*part), ""))
-                pieces = chunks.flatten().dictionary_encode()
-                pairs = [without_marks(chunk) for chunk in pieces.dictionary.to_pylist()]
-                used = set(chain.from_iterable(pairs))
-                if len(known) > KNOWN:  # keep what this part uses, which holds the common words
-                    known = {name: known[name] for name in used if name in known}
-                if len(vocabulary.apart) > KNOWN:
-                    vocabulary.apart.clear()
-                known |= vocabulary.encode_chunks(name for name in used if name not in known)
-                ids = [known[word] + known[marks] if marks else known[word] for word, marks in pairs]
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-                codes = lists(pa.array(np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))), np.cumsum(sizes))
-                ends = np.concatenate([[0], np.cumsum(sizes[pieces.indices.to_numpy()])])[np.cumsum(chunks.value_lengths().to_numpy())]
-                yield lists(codes.take(pieces.indices).flatten(), ends)
+        gc.disable()  # the remembered words hold no cycles, and looking for some takes a tenth of the time
+        try:
+            for batch in batches:
+                for part in parts(pc.fill_null(pc.binary_length(batch), 0), PART):
+                    chunks = pc.ascii_split_whitespace(pc.fill_null(batch.slice(*part), ""))
+                    pieces = chunks.flatten().dictionary_encode()
+                    pairs = [without_marks(chunk) for chunk in pieces.dictionary.to_pylist()]
+                    used = set(chain.from_iterable(pairs))
+                    if len(known) > KNOWN:  # keep what this part uses, which holds the common words
+                        known = {name: known[name] for name in used if name in known}
+                    if len(vocabulary.apart) > KNOWN:
+                        vocabulary.apart.clear()
+                    known |= vocabulary.encode_chunks(name for name in used if name not in known)
+                    ids = [known[word] + known[marks] if marks else known[word] for word, marks in pairs]
+                    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+                    codes = lists(pa.array(np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))), np.cumsum(sizes))
+                    ends = np.concatenate([[0], np.cumsum(sizes[pieces.indices.to_numpy()])])[np.cumsum(chunks.value_lengths().to_numpy())]
+                    yield lists(codes.take(pieces.indices).flatten(), ends)
+        finally:
+            gc.enable()
 
     return encode(text)
 
@@ -205,19 +210,9 @@ def decoded(ids: Column, path: str | None = None) -> Column:
     content = json.loads(definition(path))
     tokens = {**content["model"]["vocab"], **{a["content"]: a["id"] for a in content["added_tokens"]}}
     by_id = sorted(tokens, key=tokens.get)
-    if [tokens[t] for t in by_id] != list(range(len(by_id))):
+    if [tokens[t] for t in by_id] != list(range(len(by_id))) or any("\n" in t for t in by_id):
         raise ValueError("only vocabularies with ids from 0 without gaps are supported")
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(by_id, pa.string())
-        for batch in batches:
-            for part in parts(pc.fill_null(pc.list_value_length(batch), 0), PART // 8):
-                rows = batch.slice(*part)
-                flat, ends = rows.flatten(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
-                valid = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table))), False)
-                texts = table.take(pc.if_else(valid, flat, None))
-                kept = np.concatenate([[0], np.cumsum(texts.is_valid().to_numpy(zero_copy_only=False))])
-                yield pc.binary_join(lists(texts.drop_null(), kept[ends]), " ")
-
-    return decode(ids)
+    # One constant text, which Spark splits once while planning.
+    table = F.split(F.lit("\n".join(by_id)), "\n")
+    return F.coalesce(F.array_join(F.transform(ids, lambda i: F.get(table, i)), " "), F.lit(""))
