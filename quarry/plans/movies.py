@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType
 
 from quarry.functions.cleaning import epoch_to_timestamp, epoch_utc_year
 from quarry.functions.stats import sample_sd
+from quarry.models.recommend import best_settings, best_unrated, fit_ratings
 from quarry.operators.levels import factor_levels
 from quarry.operators.positions import evenly_spaced, slice_rows, take_rows, with_positions
 from quarry.operators.stats import box_stats, equal_width_histogram, modes
@@ -327,6 +328,34 @@ def latest_ratings(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataF
             .select("position", "user_id", "movie_id", "title", "rating", epoch_to_timestamp("rated_at").alias("rated_at")))
 
 
+def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` catalogue movies that each user has not rated and would probably rate highest.
+
+    Someone who rated a movie several times counts with the mean.  Two tenths of the user and movie
+    pairs are first held out: one to choose how far to trust single ratings, one to measure the
+    error.  The report beside the result holds that error and the one of always predicting the
+    mean.  The recommendations are then learned from all ratings."""
+    valid = valid_ratings(_ratings(spark, tables_dir))
+    ratings = stored(valid.groupBy(F.col("user_id").alias("user"), F.col("movie_id").alias("item")).agg(F.avg("rating").alias("rating")),
+                     "ratings-per-pair")
+    tenth = F.pmod(F.xxhash64("user", "item"), F.lit(10))
+    penalty, damping = best_settings(ratings.where(tenth > 1), ratings.where(tenth == 1))
+    trial = fit_ratings(ratings.where(tenth > 0), penalty=penalty, damping=damping)
+
+    def rmse(prediction: Column) -> Column:
+        return F.sqrt(F.avg((F.col("rating") - prediction) ** 2))
+
+    report = trial.predict(ratings.where(tenth == 0)).agg(
+        F.count(F.lit(1)).alias("n_held_out"), rmse(F.col("prediction")).alias("rmse"), rmse(F.lit(trial.mean)).alias("rmse_of_mean"))
+    write_table(report.withColumns({"penalty": F.lit(penalty), "damping": F.lit(damping)}),
+                output_path(spark, "movie_recommendations", tables_dir, "report"))
+    model = fit_ratings(ratings, penalty=penalty, damping=damping)
+    best = best_unrated(model, ratings, _movies(spark, tables_dir).select(F.col("movie_id").alias("item")), k)
+    return write_table(best.select(F.col("user").alias("user_id"), "rank", F.col("item").alias("movie_id"),
+                                   F.col("prediction").alias("predicted_rating")),
+                       output_path(spark, "movie_recommendations", tables_dir, "recommendations"))
+
+
 # DuckDB statements of what the rating jobs return, over views named after the raw tables.
 _VALID_RATINGS_SQL = """(SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings
   WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL
