@@ -1,20 +1,17 @@
 """Tree models with MLlib, plus best-first leaf limits read from a fitted tree.
 
 MLlib grows trees level by level with binned splits and has no leaf limit.  A
-tree grown best-first to L leaves is the fully grown greedy tree pruned to the
-L - 1 expansions with the largest error reduction (each node's best split does
-not depend on the order nodes are expanded), so ``best_first_tree`` fits one
-deep tree, reads its nodes from the saved model (a small table of at most a
-few thousand rows) and keeps expansions in order of gain x count.  The pruned
-tree scores as one nested CASE expression inside the JVM.
+tree grown best-first to L leaves is the fully grown greedy tree pruned to L - 1
+splits, because each node's best split does not depend on the order in which
+nodes are expanded.  ``split_order`` works out that order in Spark from the
+saved nodes, so that only the first splits reach the driver.  The pruned tree
+scores as one nested CASE expression inside the JVM.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -22,7 +19,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stored
 
 FEATURES = "features"
 
@@ -49,54 +46,60 @@ def mae(pred: DataFrame, label: str = "label", prediction: str = "prediction") -
     return pred.agg(F.avg(F.abs(F.col(label) - F.col(prediction)))).first()[0]
 
 
-@dataclass
+@dataclass(frozen=True)
 class Node:
-    id: int
     prediction: float
-    count: float
-    gain: float
     left: int
     right: int
     feature: int
     threshold: float
 
 
-def tree_nodes(spark: SparkSession, model, work_path: str) -> dict[int, Node]:
-    """Nodes of a fitted regression tree, from its saved Parquet data."""
-    path = f"{work_path}/{uuid.uuid4().hex}"
-    model.write().save(path)
-    rows = spark.read.parquet(f"{path}/data").collect()
-    nodes = {}
-    for r in rows:
-        split = r["split"]
-        thr = split["leftCategoriesOrThreshold"][0] if split and split["leftCategoriesOrThreshold"] else 0.0
-        nodes[r["id"]] = Node(r["id"], r["prediction"], float(r["rawCount"]), float(r["gain"]),
-                              r["leftChild"], r["rightChild"], split["featureIndex"] if split else -1, thr)
-    return nodes
-
-
-def best_first(nodes: dict[int, Node], max_leaves: int, root: int = 0) -> set[int]:
-    """Ids of internal nodes kept when expanding best-first up to ``max_leaves`` leaves."""
-    kept: set[int] = set()
-    heap: list[tuple[float, int]] = []
-
-    def push(i: int) -> None:
-        n = nodes[i]
-        if n.left >= 0 and n.gain > 0:
-            heapq.heappush(heap, (-n.gain * n.count, i))
-
-    push(root)
-    leaves = 1
-    while heap and leaves < max_leaves:
-        _, i = heapq.heappop(heap)
-        kept.add(i)
-        leaves += 1
-        push(nodes[i].left)
-        push(nodes[i].right)
-    return kept
+def saved_nodes(model, name: str) -> DataFrame:
+    """The nodes of a fitted regression tree: ``id, prediction, left, right, feature, threshold, worth``.
 
-
-def tree_expression(nodes: dict[int, Node], kept: set[int], feature_cols: Sequence[str], root: int = 0) -> Column:
+    ``worth`` is the drop in squared error that the node's split brings over all its rows."""
+    path = scratch_path(SparkSession.active(), name)
+    model.write().save(path)
+    return SparkSession.active().read.parquet(f"{path}/data").select(
+        "id", "prediction", F.col("leftChild").alias("left"), F.col("rightChild").alias("right"),
+        F.col("split.featureIndex").alias("feature"), F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
+        (F.col("gain") * F.col("rawCount")).alias("worth"))
+
+
+def split_order(nodes: DataFrame) -> DataFrame:
+    """The nodes that best-first growth splits, with ``turn``: sorted by it, they come in the order of their splitting.
+
+    Growth always splits the open node with the greatest worth, the one with the smaller id on a tie.  A
+    node therefore waits for the least worthy node on its path from the root, then for the least worthy
+    one after that, and so on; ``turn`` lists these.  The paths are put together by doubling: each round
+    joins every node's stretch of path to the one that ends above it.  Nodes below a split without worth are left out."""
+    splits = nodes.where("left >= 0")
+    parents = splits.select(F.col("id").alias("up"), F.explode(F.array("left", "right")).alias("child"))
+    step = F.struct((-F.col("worth")).alias("cost"), "id")
+    paths = stored(splits.join(parents, F.col("id") == F.col("child"), "left").select("id", "up", F.array(step).alias("path")), "tree-paths")
+    while not paths.where("up is not null").isEmpty():
+        above = paths.select(F.col("id").alias("_id"), F.col("up").alias("_up"), F.col("path").alias("_path"))
+        paths = stored(paths.join(above, F.col("up") == F.col("_id"), "left").select(
+            "id", F.col("_up").alias("up"), F.when(F.col("_id").isNull(), F.col("path")).otherwise(F.concat("_path", "path")).alias("path")),
+            "tree-paths")
+    rest = F.size("path")
+    waits = F.filter("path", lambda x, i: x == F.array_max(F.slice("path", i + 1, rest)))
+    turns = paths.where(F.forall("path", lambda x: x["cost"] < 0)).select(F.col("id").alias("_id"), waits.alias("turn"))
+    return splits.join(turns, F.col("id") == F.col("_id")).drop("_id")
+
+
+def first_splits(nodes: DataFrame, splits: int) -> tuple[list[int], dict[int, Node]]:
+    """Ids of the first ``splits`` nodes that best-first growth splits, and these nodes with their children."""
+    chosen = [r["id"] for r in split_order(nodes).orderBy("turn").limit(splits).collect()]
+    ids = nodes.sparkSession.createDataFrame([(i,) for i in chosen], "_id int")
+    # At most three rows per split.
+    ends = nodes.join(F.broadcast(ids), F.col("id") == F.col("_id")).select(F.explode(F.array("id", "left", "right")).alias("_id"))
+    rows = nodes.join(ends.union(nodes.select("id").where("id = 0")).distinct(), F.col("id") == F.col("_id")).collect()
+    return chosen, {r["id"]: Node(r["prediction"], r["left"], r["right"], r["feature"], r["threshold"]) for r in rows}
+
+
+def tree_expression(nodes: Mapping[int, Node], kept: Collection[int], feature_cols: Sequence[str], root: int = 0) -> Column:
     """Prediction of the pruned tree as a nested CASE over the feature columns."""
     def build(i: int) -> Column:
         n = nodes[i]

@@ -1,10 +1,13 @@
-"""Boosted trees on rows whose leaves can be worked out by hand, and linear tables of a target without data."""
+"""Boosted trees on rows whose leaves can be worked out by hand, the order of best-first splits, and linear tables of a target without data."""
+
+import heapq
+import random
 
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from quarry.models.trees import boost, forest, spread
+from quarry.models.trees import boost, deep_tree, first_splits, forest, saved_nodes, spread, tree_expression
 from quarry.plans import home_models, inequality
 
 
@@ -40,3 +43,48 @@ def test_price_models_beat_nothing_and_cover_all_homes(spark, sf001):
 def test_every_target_has_its_rows(spark, sf001, job, rows):
     counts = {r.target: r["count"] for r in job(spark, sf001).groupBy("target").count().collect()}
     assert counts == {"poverty": rows, "gini": rows, "income_share": rows}
+
+
+def grown_best_first(nodes, splits):
+    """The same order by a heap of open nodes, one split after the other."""
+    by_id, order, open_nodes = {r["id"]: r for r in nodes}, [], []
+
+    def add(i):
+        if by_id[i]["left"] >= 0 and by_id[i]["worth"] > 0:
+            heapq.heappush(open_nodes, (-by_id[i]["worth"], i))
+
+    add(0)
+    while open_nodes and len(order) < splits:
+        order.append(heapq.heappop(open_nodes)[1])
+        add(by_id[order[-1]]["left"])
+        add(by_id[order[-1]]["right"])
+    return order
+
+
+def test_splits_come_in_best_first_order(spark):
+    draw = random.Random(3)
+    rows, leaves, n = {0: (-1, -1, 0.0)}, [0], 1
+    while n < 401:  # worths tie often, and some splits are worth nothing
+        node = leaves.pop(draw.randrange(max(0, len(leaves) - 3), len(leaves)))
+        rows[node] = (n, n + 1, float(draw.choice([0, 1, 2, 2, 3, 5, 8, 8, 9]) if node else 4))
+        rows[n], rows[n + 1] = (-1, -1, -1.0), (-1, -1, -1.0)
+        leaves += [n, n + 1]
+        n += 2
+    nodes = spark.createDataFrame([(i, float(i), a, b, 0, 0.5, w) for i, (a, b, w) in rows.items()],
+                                  "id int, prediction double, left int, right int, feature int, threshold double, worth double")
+    for splits in (1, 10, 1000):
+        order, kept = first_splits(nodes, splits)
+        assert order == grown_best_first(nodes.collect(), splits)
+        assert {0, *order, *(c for i in order for c in rows[i][:2])} == set(kept)
+
+
+def test_a_tree_without_splits_predicts_its_mean(spark):
+    df = spark.createDataFrame([(Vectors.dense([1.0]), 2.0), (Vectors.dense([1.0]), 4.0)], ["features", "label"])
+    order, nodes = first_splits(saved_nodes(deep_tree().fit(df), "single-leaf"), 5)
+    assert order == [] and df.select(tree_expression(nodes, order, ["x"])).first()[0] == 3.0
+
+
+def test_more_leaves_follow_the_rows_more_closely(spark, sf001):
+    got = home_models.tree_max_leaves(spark, sf001, [2, 5, 25]).collect()
+    assert [r.n_leaves for r in got] == [2, 5, 25]
+    assert got[2].validation_mae < got[0].validation_mae
