@@ -36,12 +36,17 @@ LAYOUT = re.compile(r"(?:^|[\s_-])(?:banner|breadcrumbs?|footer|menu|nav\w*|shar
 HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)
+                   | <svg\b[^>]*+(?<=/)>
                    | <(?P<raw>script|style|template|noscript|textarea|svg)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
                    | <(?P<end>/?)(?P<name>[a-z][a-z0-9]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
                    | </?[a-z][^>]*+>
                    | <[!?][^>]*+>""", re.I | re.S | re.X)
 
+WORD = re.compile(r"[^\W\d_]+")
+
 SHORT = 70
+#: Below this length, too few function words do not tell much on a page that sets its own standard.
+MEDIUM = 250
 LINK_DENSITY = 0.33
 STOP_DENSITY = 0.2
 
@@ -53,6 +58,7 @@ class Block:
     furniture: bool
     article: int
     marks: tuple[int, ...]
+    loose: bool
 
 
 def apply_marks(blocks: list[Block], layout: list[bool], around: list[tuple[int, ...]]) -> None:
@@ -101,7 +107,7 @@ def text_blocks(html: str) -> list[Block]:
     def close_block() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            blocks.append(Block(text, linked, *open_elements[-1][1:]))
+            blocks.append(Block(text, linked, *open_elements[-1][1:], loose=len(open_elements) == 1))
         parts.clear()
         linked = 0
 
@@ -145,43 +151,73 @@ def text_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for article text, False for the rest, None where the block alone does not tell."""
+def stop_density(text: str) -> float:
+    """Share of function words among the words of ``text``."""
+    words = WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def least_density(blocks: list[Block]) -> float:
+    """The share of function words that a long block needs to count as article text.
+
+    A page without article elements sets its own standard: half the share of its median character.
+    Where most text is in a language that the list does not cover, this is 0, and length and links decide."""
+    if any(b.article for b in blocks):
+        return STOP_DENSITY
+    shares = sorted((stop_density(b.text), len(b.text)) for b in blocks
+                    if not b.furniture and len(b.text) >= SHORT and b.linked <= LINK_DENSITY * len(b.text))
+    left = sum(size for _, size in shares) / 2
+    for share, size in shares:
+        left -= size
+        if left <= 0:
+            return min(STOP_DENSITY, share / 2)
+    return STOP_DENSITY
+
+
+def first_pass(block: Block, least: float = STOP_DENSITY, sure: int = SHORT) -> bool | None:
+    """True for article text, False for the rest, None where the block alone does not tell.
+
+    ``least`` is the share of function words that text has; from ``sure`` characters on, a lower one settles it."""
     if block.furniture:
         return False
     if block.linked > LINK_DENSITY * len(block.text):
         return None if block.article else False
     if len(block.text) < SHORT:
         return None
-    words = block.text.lower().split()
-    if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_DENSITY * len(words):
+    if stop_density(block.text) >= least:
         return True
-    return None if block.article else False
+    return None if block.article or len(block.text) < sure else False
+
+
+def neighbours(labels: list[bool | None], group: list[int]) -> Iterator[tuple[int, list[int]]]:
+    """Each undecided block of ``group`` with the nearest decided ones before and after it."""
+    decided = [i for i in group if labels[i] is not None]
+    at = 0
+    for place in [i for i in group if labels[i] is None]:
+        while at < len(decided) and decided[at] < place:
+            at += 1
+        yield place, decided[max(0, at - 1):at + 1]
 
 
 def main_text(html: str) -> str:
     """The article's blocks, joined by newlines.  Menus, adverts and the like are no neighbours."""
     blocks = text_blocks(html)
-    labels = [first_pass(b) for b in blocks]
-    before: list[bool | None] = []
-    last: dict[bool, bool | None] = {True: None, False: None}
-    for block, label in zip(blocks, labels):
-        before.append(last[block.article > 0])
-        if label is not None and not block.furniture:
-            last[block.article > 0] = label
-    last = {True: None, False: None}
-    kept = []
-    for i in range(len(blocks) - 1, -1, -1):
-        block, label = blocks[i], labels[i]
-        if label is None:
-            near = {before[i], last[block.article > 0]} - {None}
-            # Between unlike neighbours, or without any, the block follows its container.
-            kept.append(near.pop() if len(near) == 1 and not block.article else block.article > 0)
-        else:
-            kept.append(label)
-            if not block.furniture:
-                last[block.article > 0] = label
-    return "\n".join(b.text for b, keep in zip(blocks, reversed(kept)) if keep)
+    least = least_density(blocks)
+    in_article = any(b.article for b in blocks)
+    first = [first_pass(b, least, SHORT if in_article else MEDIUM) for b in blocks]
+    labels = [b.article > 0 if label is None else label for b, label in zip(blocks, first)]
+    outside = [i for i, b in enumerate(blocks) if not b.article and not b.furniture]
+    if in_article:
+        # Next to an article element, short blocks need text on every side that is decided.
+        for place, near in neighbours(first, outside):
+            labels[place] = bool(near) and all(first[i] for i in near)
+    elif any(first):
+        for place, near in neighbours(first, outside):
+            labels[place] = bool(first[min(near, key=lambda i: (abs(i - place), -i))])
+    else:  # a page of a few short lines: text is what stands in elements of its own
+        for place in outside:
+            labels[place] = first[place] is None and not blocks[place].loose
+    return "\n".join(b.text for b, keep in zip(blocks, labels) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -189,7 +225,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Pass one labels each block by its place, link density, length and share of function
     words.  Pass two gives short and unclear blocks the label of their nearest decided
-    neighbours; inside an ``<article>`` or ``<main>`` element they count as article text.
+    neighbours; inside an ``<article>`` or ``<main>`` element they count as article text.  A page
+    without these elements sets its own standard for function words, so its language may be any.
     White space and line breaks inside a block become one space.  Null or empty html, and
     pages without article text, give an empty text.  Broken markup is read as far as it
     goes; repeated rows and null ids are kept, and other columns are ignored."""

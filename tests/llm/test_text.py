@@ -1,6 +1,7 @@
 """Personal data, benchmark leaks, page texts, chats and quality scores on small made-up rows."""
 
 import random
+import re
 
 import pytest
 
@@ -102,6 +103,27 @@ def test_main_text(html, text):
     assert extraction.main_text(html or "") == text
 
 
+RUSSIAN = "Вчера вечером в старом городе открылась выставка, на которой показали редкие карты и письма путешественников."
+ITALIAN = "Ieri sera nella città vecchia si è aperta una mostra che presenta mappe rare e lettere dei viaggiatori di un tempo."
+
+
+@pytest.mark.parametrize("line", [RUSSIAN, ITALIAN])
+def test_pages_without_article_elements_keep_their_text(line):
+    menu = "<ul>" + "".join(f"<li><a href='/{i}'>{line[:12]} {i}</a></li>" for i in range(6)) + "</ul>"
+    page = f"<body>{menu}<div><h1>{line[:24].strip()}</h1><p>{line}<p>{line} 2<p>{line[:30].strip()}</div><footer>{line}</footer></body>"
+    assert extraction.main_text(page) == "\n".join([line[:24].strip(), line, f"{line} 2", line[:30].strip()])
+
+
+def test_an_icon_hides_no_text():
+    assert extraction.main_text("<article><p>One <svg class='a'/> two</p><p>Three<svg><title>x</title></svg></p></article>") == "One two\nThree"
+
+
+def test_most_pages_do_not_need_their_article_element(spark, sf01):
+    pages = [r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").where("html is not null").collect()]
+    same = sum(extraction.main_text(re.sub(r"<(/?)(article|main)\b", r"<\1div", h)) == extraction.main_text(h) for h in pages)
+    assert same >= 0.95 * len(pages)
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, rng.randint(20, 200)) if i % 3 else " ".join(w.upper() + "!!" for w in prose(rng, rng.randint(20, 200)).split())) for i in range(600)]
