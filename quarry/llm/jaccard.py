@@ -260,4 +260,5 @@ def resolved(texts: DataFrame) -> DataFrame:
     dealt = texts.join(sizes, F.col("group") == F.col("_g")).withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("_blocks")).cast("int"))
     pairs = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .select("group", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "set_key", "_text"))
-    return pairs.groupBy("group", "left", "right").applyInPandas(compare, "set_key long, leader long")
+    # The rows arrive dealt by group, which would do for the grouping and leave a whole group in one task.
+    return pairs.repartition("group", "left", "right").groupBy("group", "left", "right").applyInPandas(compare, "set_key long, leader long")

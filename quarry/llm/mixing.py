@@ -70,8 +70,10 @@ def mixed(docs: DataFrame, weights: Mapping[str | None, float], order: list[str]
     driver and broadcast (``period`` rows); a row's slot follows from its number within its
     source.  ``order`` lists the columns that number a source's rows; rows equal in all of
     them may swap places.  Null is a source like any other.  Sources without a weight
-    raise an error.  An empty table gives an empty result."""
+    raise an error.  An empty table gives an empty result.  Columns of ``docs`` with the names
+    of the three new ones are replaced."""
     spark = docs.sparkSession
+    docs = docs.drop("mix_block", "mix_slot", "mix_offset")
     shares = whole_shares(weights, period) if weights else {}
     cycle = F.broadcast(spark.createDataFrame(
         [(s, shares[s], j, slot) for s, j, slot in fair_slots(shares)], "_s string, _share long, _j long, _slot long"))

@@ -22,6 +22,8 @@ DICTIONARY_BYTES = 1 << 17
 #: Texts are compressed in pieces of this many bytes, so that the dictionaries matter for long texts too.
 PIECE = 2048
 LEVEL = 3
+#: Figures that ``QualityModel.measure`` makes of a text.
+FIGURES = 6
 
 
 @dataclass(frozen=True)
@@ -98,6 +100,16 @@ def measured(rows: DataFrame, model: QualityModel) -> DataFrame:
     return rows.select("doc_id", "hash", "text").mapInArrow(add, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, hash long, figures array<double>")
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """The distinct ``_id, quality`` that say good (1) or bad (0)."""
+    return labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_id"), "quality").distinct()
+
+
+def class_counts(labels: DataFrame) -> dict[int, int]:
+    """How many usable labels there are of each class."""
+    return {r["quality"]: r["n"] for r in usable_labels(labels).groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fits the dictionaries and the calibration on labelled documents.
 
@@ -105,9 +117,9 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     most ``SAMPLE_ROWS`` rows per class are read, chosen by a hash of the id.  The dictionaries see
     pieces from all over these texts, and the calibration measures them whole.  It weighs
     them so that the classes keep their shares among all labels.  Without labels of both
-    classes the model cannot be fitted, and an error says so."""
-    usable = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_id"), "quality").distinct()
-    counts = {r["quality"]: r["n"] for r in usable.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
+    classes the model cannot be fitted, and an error says so.  Where none of the labelled
+    documents is in ``docs``, every text scores 0.5."""
+    usable, counts = usable_labels(labels), class_counts(labels)
     if set(counts) != {0, 1}:
         raise ValueError("labels of good and of bad documents are needed")
     chosen = [usable.where(F.col("quality") == q).orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_ROWS) for q in (0, 1)]
@@ -115,6 +127,8 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     rows = (docs.select(F.col("doc_id"), text_of("text").alias("text")).join(picked, F.col("doc_id") == F.col("_id"))
             .select("doc_id", "quality", "text", F.xxhash64("text").alias("hash")))
     sample = rows.select("doc_id", "quality", "hash", spread_pieces(F.col("text")).alias("pieces")).collect()
+    if not sample:
+        return QualityModel(dictionary([]), dictionary([]), (0.0,) * FIGURES)
     sample.sort(key=lambda r: (r["hash"], r["doc_id"]))
 
     first, held = sample[::2], sample[1::2] or sample
@@ -126,17 +140,20 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return QualityModel(draft.good, draft.bad, calibrate(np.array([figures[r["doc_id"], r["hash"]] for r in held]), y, weight))
 
 
-def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is good.  Null and empty texts get the
-    score of a text that neither dictionary helps with."""
+def scored(docs: DataFrame, model: QualityModel, out: str = "score") -> DataFrame:
+    """``docs`` with ``out``, the probability that a text is good; a column of that name is replaced.
+
+    Null and empty texts get the score of a text that neither dictionary helps with."""
+    whole = "_text"
+    while whole in docs.columns:
+        whole += "_"
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.score([t or "" for t in batch.column("_text").to_pylist()])
-            columns = [c for name, c in zip(batch.schema.names, batch.columns) if name != "_text"]
-            names = [name for name in batch.schema.names if name != "_text"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(scores)], names=[*names, "score"])
-
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "score"]
-    return (docs.drop("score").withColumn("_text", text_of("text"))
-            .mapInArrow(add, ", ".join([*fields, "score double"])))
+            scores = model.score([t or "" for t in batch.column(whole).to_pylist()])
+            names = [name for name in batch.schema.names if name != whole]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), pa.array(scores)], names=[*names, out])
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != out]
+    return (docs.drop(out).withColumn(whole, text_of("text"))
+            .mapInArrow(add, ", ".join([*fields, f"`{out}` double"])))
