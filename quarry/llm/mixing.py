@@ -15,17 +15,28 @@ PERIOD = 10_000
 
 
 def whole_shares(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
-    """``weights`` as whole numbers of at least 1 that add up to ``period`` (largest remainders)."""
+    """``weights`` as whole numbers of at least 1 that add up to ``period``.
+
+    Each share lies within 1 of its exact value, unless very small weights had to be raised to 1."""
     if len(weights) > period:
         raise ValueError(f"{len(weights)} sources do not fit a period of {period} slots")
     total = float(sum(weights.values()))
     if total <= 0 or any(not w > 0 for w in weights.values()):
         raise ValueError("target weights must be positive")
-    exact = {s: 1 + w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (shares[s] - exact[s], str(s)))[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
+    names = sorted(weights, key=str)
+    exact = [weights[s] / total * period for s in names]
+    shares = [max(1, int(x)) for x in exact]
+    missing = period - sum(shares)
+    step = 1 if missing > 0 else -1
+    # The source that is furthest from its exact share moves next.
+    off = [(step * (n - x), i) for i, (n, x) in enumerate(zip(shares, exact)) if step > 0 or n > 1]
+    heapq.heapify(off)
+    for _ in range(abs(missing)):
+        distance, i = heapq.heappop(off)
+        shares[i] += step
+        if step > 0 or shares[i] > 1:
+            heapq.heappush(off, (distance + 1, i))
+    return dict(zip(names, shares))
 
 
 def fair_slots(shares: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
@@ -62,7 +73,8 @@ def mixed(docs: DataFrame, weights: Mapping[str | None, float], order: list[str]
     """``docs`` with its place in the mix: ``mix_block``, ``mix_slot`` and ``mix_offset``.
 
     Each source is cut into blocks of ``block_rows`` rows.  Sorted by slot, the blocks hold
-    every source within one block of its target weight, for as long as all sources last.
+    every source within one block of its target weight, for as long as all sources last.  The
+    weights are rounded to whole slots of a period, which can add up to one block in each period.
     When a source ends, its slots stay empty and the others go on in the same proportions,
     so no row is dropped or repeated.
 

@@ -17,6 +17,14 @@ def test_every_prefix_of_the_schedule_is_within_one_block():
     assert seen == shares
 
 
+def test_shares_are_close_to_the_given_weights():
+    weights = {"large": 0.2, **{f"s{i}": 0.8 / 19 for i in range(19)}}
+    shares = mixing.whole_shares(weights, 10_000)
+    assert shares["large"] == 2000 and all(abs(shares[s] - w * 10_000) < 1 for s, w in weights.items())
+    tiny = mixing.whole_shares({"large": 1e9, "next": 5e8, **{i: 1 for i in range(90)}}, 100)
+    assert sum(tiny.values()) == 100 and min(tiny.values()) == 1 and tiny["large"] > tiny["next"]
+
+
 def test_mix_keeps_every_row_once(spark):
     rows = [(i, "big" if i % 3 else None, 7) for i in range(900)] + [(5, "big", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, mix_slot_ int")
