@@ -2,7 +2,7 @@
 
 The preparation is a SQL step that carries everything learned on the training rows: fill
 values, most frequent texts and levels.  A saved pipeline therefore needs no other file, and
-whoever loads it, from any language that Spark has, passes raw rows.
+whoever loads it passes raw rows.  With a forest of this library it loads where the library is installed.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ first imputation.  Split: floor(0.8 N) training rows chosen by a seeded hash of
 doc_id.  Linear families (least squares, additive splines, ridge, lasso, PCR,
 PLS) are fitted from Gram moments gathered in one aggregate per family, keyed
 by target and fold (fold 0 = test rows, 1..10 = cross-validation folds of the
-training rows); tree ensembles are MLlib forests.
+training rows); tree ensembles are forests of ``models.trees``.
 """
 
 from __future__ import annotations
@@ -167,7 +167,7 @@ def _additive_scores(rows: DataFrame) -> dict:
     return {t: found for t in TARGETS if (found := additive_scores(rows, t, SPLINE_TERMS[t]))}
 
 
-def _forest_scores(rows: DataFrame, num_trees: int, subset: str, seed: int = SEED) -> dict:
+def _forest_scores(rows: DataFrame, num_trees: int, tried: int, seed: int = SEED) -> dict:
     out = {}
     data = assemble(rows.where(F.greatest(*[F.col(p).isNull() for p in PREDICTORS]) == F.lit(False)), PREDICTORS)
     for t in TARGETS:
@@ -176,7 +176,7 @@ def _forest_scores(rows: DataFrame, num_trees: int, subset: str, seed: int = SEE
         n_train, n_test = train.count(), test.count()
         if n_train < 2 or n_test == 0:
             continue
-        model = forest(num_trees, seed=seed, max_depth=30, max_bins=256, subset=subset).fit(spread(train))
+        model = forest(num_trees, seed=seed, tried=tried).fit(spread(train))
         s = model.transform(test).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse"),
                                       F.var_pop("label").alias("v")).first()
         r2 = 1 - s["mse"] / s["v"] if s["v"] else None
@@ -199,8 +199,8 @@ def text_panel_study(spark: SparkSession, tables_dir: str) -> DataFrame:
             table.append((t, fam, n_tr, n_te, mse, r2))
     for t, (n_tr, n_te, (mse, r2)) in _additive_scores(rows).items():
         table.append((t, "additive", n_tr, n_te, mse, r2))
-    for fam, (trees, subset) in (("bagging", (1000, "all")), ("random_forest", (500, "2"))):
-        for t, (n_tr, n_te, (mse, r2)) in _forest_scores(rows, trees, subset).items():
+    for fam, (trees, tried) in (("bagging", (1000, 0)), ("random_forest", (500, 2))):
+        for t, (n_tr, n_te, (mse, r2)) in _forest_scores(rows, trees, tried).items():
             table.append((t, fam, n_tr, n_te, mse, r2))
     sweep = _sweep(rows, SHRINKAGE_RATES, BOOST_TREES)
     for t, (_, mse, _) in _best_rates(sweep).items():
@@ -240,11 +240,11 @@ def additive_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bagging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.createDataFrame(_rows_of(_forest_scores(study_rows(spark, tables_dir), 1000, "all")), _SCORE_SCHEMA)
+    return spark.createDataFrame(_rows_of(_forest_scores(study_rows(spark, tables_dir), 1000, 0)), _SCORE_SCHEMA)
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.createDataFrame(_rows_of(_forest_scores(study_rows(spark, tables_dir), 500, "2")), _SCORE_SCHEMA)
+    return spark.createDataFrame(_rows_of(_forest_scores(study_rows(spark, tables_dir), 500, 2)), _SCORE_SCHEMA)
 
 
 def component_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +284,7 @@ def importance_permutation(spark: SparkSession, tables_dir: str, num_trees: int
         test = d.where(F.col("fold") == 0).select("doc_id", "label", *PREDICTORS)
         if train.count() < 2 or test.count() == 0:
             continue
-        model = forest(num_trees, seed=SEED, max_depth=30, max_bins=256, subset="all").fit(spread(train))
+        model = forest(num_trees, seed=SEED).fit(spread(train))
         base_mse = model.transform(assemble(test, PREDICTORS)).agg(
             F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
         preds = F.array(*[F.lit(p) for p in PREDICTORS])
@@ -358,7 +358,6 @@ def importance_impurity(spark: SparkSession, tables_dir: str, rates: Sequence[fl
                         n_trees: int = BOOST_TREES, forest_trees: int = 500) -> DataFrame:
     """Predictor importance per target from a Gini classification forest on the
     target's training quintiles and from the boosting model's relative influence."""
-    from pyspark.ml.classification import RandomForestClassifier
     from pyspark.sql import Window
     rows = study_rows(spark, tables_dir)
     complete = rows.where(F.greatest(*[F.col(p).isNull() for p in PREDICTORS]) == F.lit(False))
@@ -370,10 +369,8 @@ def importance_impurity(spark: SparkSession, tables_dir: str, rates: Sequence[fl
             continue
         label = sum((F.col(t) > F.lit(float(c))).cast("double") for c in cuts)
         data = assemble(train.withColumn("label", label), PREDICTORS)
-        clf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=forest_trees,
-                                     impurity="gini", maxDepth=30, maxBins=256, featureSubsetStrategy="2",
-                                     seed=SEED)
-        imp = clf.fit(spread(data)).featureImportances.toArray()
+        model = forest(forest_trees, seed=SEED, tried=2, classes=5).fit(spread(data))
+        imp = model.featureImportances.toArray()
         out += [(t, "forest", p, float(v)) for p, v in zip(PREDICTORS, imp)]
     res = _sweep(rows, rates, n_trees)
     for t, (r, _, m) in _best_rates(res).items():
