@@ -38,14 +38,13 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Orders the documents so that their files, read in turn, hold the sources at their target weights."""
-    mix = mixing.mixed(docs, mixing.tempered_weights(docs), ["doc_id"])
-    return mixing.in_mix_order(mix).select(*docs.columns)
+    """Adds each document's place in a mix that holds the sources at their target weights: ``mix_slot`` and ``mix_offset``."""
+    return mixing.in_mix_order(mixing.mixed(docs, mixing.tempered_weights(docs), ["doc_id"]).drop("mix_block"))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The shard and slot of every document that is left."""
-    return sharding.shard_by_size(docs, shards=16)
+    """The shard and slot of every document that is left; the slots of a shard follow the mix."""
+    return sharding.shard_by_size(docs, shards=16, order=["mix_slot", "mix_offset"] if "mix_offset" in docs.columns else [])
 
 
 STAGES: list[tuple[str, Stage]] = [

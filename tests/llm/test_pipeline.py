@@ -44,10 +44,22 @@ def test_stages_drop_what_they_are_for_and_nothing_else(spark, tables):
     assert clean.count() == docs.count() - 1 and clean.where("doc_id = 200").isEmpty()
 
     mix = pipeline.mixed_sources(spark, docs, tables)
-    assert mix.columns == docs.columns and sorted(str(r.doc_id) for r in mix.collect()) == sorted(str(r.doc_id) for r in docs.collect())
+    assert mix.columns == [*(c for c in docs.columns if c != "mix_slot"), "mix_slot", "mix_offset"]
+    assert sorted(str(r.doc_id) for r in mix.collect()) == sorted(str(r.doc_id) for r in docs.collect())
     assert pipeline.sharded(spark, docs, tables).count() == docs.count()
 
 
+def test_shards_hold_their_documents_in_the_order_of_the_mix(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id is not null").dropDuplicates(["doc_id"])
+    mix = pipeline.mixed_sources(spark, docs, tables)
+    places = {r.doc_id: (r.mix_slot, r.mix_offset) for r in mix.collect()}
+    shards = {}
+    for r in pipeline.sharded(spark, mix, tables).orderBy("shard", "slot").collect():
+        shards.setdefault(r.shard, []).append(r.doc_id)
+    assert all(ids == sorted(ids, key=places.get) for ids in shards.values())
+    assert any(ids != sorted(ids) for ids in shards.values())
+
+
 def test_empty_documents_pass_every_stage(spark, tables):
     none = spark.read.parquet(f"{tables}/documents.parquet").where("false")
     for _, stage in pipeline.STAGES:
