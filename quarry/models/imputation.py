@@ -92,35 +92,38 @@ def _draw(long: DataFrame, key: str, seed: int, sweep: int, buckets: int) -> Dat
     ``long`` holds (imputation, _t, key, _pred, _o, _v): every row's prediction for
     each target variable, with its observed value where ``_o``."""
     grp = ["imputation", "_t"]
-    bounds = long.groupBy(*grp).agg(F.min("_pred").alias("_lo"), F.max("_pred").alias("_hi"))
-    scored = long.join(F.broadcast(bounds), grp)  # bounded: imputations x variables
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-    b = F.when(width > 0, F.least(F.floor((F.col("_pred") - F.col("_lo")) / width), F.lit(buckets - 1))) \
-        .otherwise(F.lit(0)).cast("int")
-    scored = scored.withColumn("_b", b).drop("_lo", "_hi")
-    # The last donor below and the first one above each bucket come from a table of one row per
-    # bucket, so the fills are the same for any number of buckets.
-    donor = F.when(F.col("_o"), F.struct("_pred", "_v"))
-    ends = scored.groupBy(*grp, "_b").agg(F.max(donor).alias("_hi"), F.min(donor).alias("_lo"))
-    along = Window.partitionBy(*grp).orderBy("_b")
-    below = F.last("_hi", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    above = F.first("_lo", ignorenulls=True).over(along.rowsBetween(1, Window.unboundedFollowing))
-    copies = (ends.withColumns({"_below": below, "_above": above}).select(*grp, "_b", F.explode(F.array("_below", "_above")).alias("_d")).where("_d is not null")
-              .select(*grp, "_b", "_d._pred", "_d._v", F.lit(True).alias("_o"), F.lit(None).cast(long.schema[key].dataType).alias(key)))
-    both = scored.unionByName(copies)
-    # Nearest donor below and above: the last donor seen when scanning up, and when
-    # scanning down.  Both are running frames, linear in the bucket size.
-    up = Window.partitionBy(*grp, "_b").orderBy(F.col("_pred").asc(), F.col("_o").desc(), F.col("_v").asc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    down = Window.partitionBy(*grp, "_b").orderBy(F.col("_pred").desc(), F.col("_o").desc(), F.col("_v").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    dv = F.when(F.col("_o"), F.col("_v"))
-    dp = F.when(F.col("_o"), F.col("_pred"))
+    if buckets == 1:
+        both = long.withColumn("_b", F.lit(0))
+    else:
+        bounds = long.groupBy(*grp).agg(F.min("_pred").alias("_lo"), F.max("_pred").alias("_hi"))
+        scored = long.join(F.broadcast(bounds), grp)  # bounded: imputations x variables
+        width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
+        b = F.when(width > 0, F.least(F.floor((F.col("_pred") - F.col("_lo")) / width), F.lit(buckets - 1))) \
+            .otherwise(F.lit(0)).cast("int")
+        scored = scored.withColumn("_b", b).drop("_lo", "_hi")
+        # The last donor below and the first one above each bucket come from a table of one row per
+        # bucket, so the fills are the same for any number of buckets.
+        donor = F.when(F.col("_o"), F.struct("_pred", "_v"))
+        ends = scored.groupBy(*grp, "_b").agg(F.max(donor).alias("_hi"), F.min(donor).alias("_lo"))
+        along = Window.partitionBy(*grp).orderBy("_b")
+        below = F.last("_hi", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
+        above = F.first("_lo", ignorenulls=True).over(along.rowsBetween(1, Window.unboundedFollowing))
+        copies = (ends.withColumns({"_below": below, "_above": above}).select(*grp, "_b", F.explode(F.array("_below", "_above")).alias("_d")).where("_d is not null")
+                  .select(*grp, "_b", "_d._pred", "_d._v", F.lit(True).alias("_o"), F.lit(None).cast(long.schema[key].dataType).alias(key)))
+        both = scored.unionByName(copies)
+    # Nearest donor below and above, all found along one sort order.  Donors come before the rows that
+    # share their prediction, so the least of them, if any, is also the nearest one above.
+    both = both.select(*grp, "_b", key, "_pred", "_o", "_v", F.when(F.col("_o"), F.struct("_pred", "_v")).alias("_donor"))
+    parts = Window.partitionBy(*grp, "_b")
+    order = [F.col("_pred").asc(), F.col("_o").desc(), F.col("_v").asc()]
+    level = F.min("_donor").over(parts.orderBy("_pred").rangeBetween(Window.currentRow, Window.currentRow))
+    later = F.expr(f"lead(_donor) IGNORE NULLS OVER (PARTITION BY {', '.join(grp)}, _b ORDER BY _pred ASC, _o DESC, _v ASC)")
     near = both.select(*grp, key, "_pred", "_o",
-                       F.last(dv, ignorenulls=True).over(up).alias("_bv"),
-                       F.last(dp, ignorenulls=True).over(up).alias("_bp"),
-                       F.last(dv, ignorenulls=True).over(down).alias("_av"),
-                       F.last(dp, ignorenulls=True).over(down).alias("_ap")).where(~F.col("_o"))
+                       F.last("_donor", ignorenulls=True).over(parts.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)).alias("_below"),
+                       later.alias("_later"), level.alias("_level")).where(~F.col("_o"))
+    near = near.withColumn("_above", F.coalesce("_level", "_later")).select(
+        *grp, key, "_pred", F.col("_below._v").alias("_bv"), F.col("_below._pred").alias("_bp"),
+        F.col("_above._v").alias("_av"), F.col("_above._pred").alias("_ap"))
     d_below, d_above = F.col("_pred") - F.col("_bp"), F.col("_ap") - F.col("_pred")
     u = uniform_from_key(F.concat_ws(":", F.col(key), F.col("imputation").cast("string"), F.col("_t")),
                          seed, f":draw:{sweep}")
@@ -168,11 +171,13 @@ def multiple_imputation(panel: DataFrame, key_cols: Sequence[str], variables: Se
     state = materialise(state, "start")
     for sweep in range(sweeps if todo else 0):
         fits = _fit_all(state, splines, todo, key, seed, sweep)
-        predicted = state.withColumn("_preds", _predictions(fits, splines, todo))
-        arr = F.array(*[F.struct(F.lit(t).alias("_t"), F.col("_preds")[i].alias("_pred"),
+        # Stored, because the search for donors reads the predictions several times.
+        predicted = materialise(state.select("imputation", key, *[f"_obs_{t}" for t in todo], *todo, _predictions(fits, splines, todo).alias("_preds")),
+                                f"predictions{sweep}")
+        # Donors need no key.
+        arr = F.array(*[F.struct(F.lit(t).alias("_t"), F.when(~F.col(f"_obs_{t}"), F.col(key)).alias(key), F.col("_preds")[i].alias("_pred"),
                                  F.col(f"_obs_{t}").alias("_o"), F.col(t).alias("_v")) for i, t in enumerate(todo)])
-        long = predicted.select("imputation", key, F.explode(arr).alias("_p")).select(
-            "imputation", key, "_p._t", "_p._pred", "_p._o", "_p._v")
+        long = predicted.select("imputation", F.explode(arr).alias("_p")).select("imputation", "_p.*")
         fills = _draw(long, key, seed, sweep, buckets)
         wide = fills.groupBy("imputation", key).pivot("_t", todo).agg(F.first("_fill"))
         wide = wide.select("imputation", key, *[F.col(t).alias(f"_fill_{t}") for t in todo])

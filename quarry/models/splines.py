@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.models.gram import Moments, no_moments
 from quarry.operators.quantiles import exact_quantiles
+from quarry.session import stored
 
 
 class Spline:
@@ -76,12 +77,24 @@ class Spline:
 def quantile_knots(df: DataFrame, columns: Sequence[str], count: int) -> dict[str, list[float]]:
     """``count`` knots per column at even shares of its distinct values.
 
-    Taking each value once keeps the knots apart where many rows share one value."""
-    knots = {}
-    for c in columns:
-        found = exact_quantiles(df.select(c).distinct(), [c], np.linspace(0, 1, count).tolist())[c]
-        knots[c] = [k for k in found if k is not None]
-    return knots
+    Taking each value once keeps the knots apart where many rows share one value.  The table is read
+    once, and the distinct values of all columns are stored side by side for the search."""
+    if not columns:
+        return {}
+    x = [f"_x{i}" for i in range(len(columns))]
+
+    def side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            of, value = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            parts = [value[of == i] for i in range(len(x))]
+            longest = max(map(len, parts))
+            yield pa.RecordBatch.from_arrays([pa.array(np.pad(p, (0, longest - len(p)), constant_values=np.nan)) for p in parts], names=x)
+
+    cells = F.array(*[F.struct(F.lit(i).alias("of"), F.col(f"`{c}`").cast("double").alias("value")) for i, c in enumerate(columns)])
+    once = df.select(F.explode(cells).alias("c")).select("c.*").where("value is not null").distinct()
+    values = stored(once.mapInArrow(side_by_side, ", ".join(f"{name} double" for name in x)), "distinct-values")
+    found = exact_quantiles(values, x, np.linspace(0, 1, count).tolist())
+    return {c: [k for k in found[name] if k is not None] for c, name in zip(columns, x)}
 
 
 def smoothing(products: np.ndarray, penalty: np.ndarray, freedom: float) -> float:

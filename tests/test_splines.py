@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.models.splines import Spline, fit_additive, grouped_moments, quantile_knots, smoothing
 from quarry.plans import study
@@ -56,3 +57,18 @@ def test_beats_a_line_on_a_curved_target_and_equals_it_on_a_straight_one(spark):
     assert (n_train, n_test) == (818, 82) and r2 > 0.6
     assert mse < 0.4 * study.additive_scores(curved, "poverty", lines)[2][0]
     assert study.additive_scores(straight, "poverty", terms)[2][0] == pytest.approx(0.01, rel=0.4)
+
+
+def test_knots_of_many_columns_take_no_more_jobs(spark):
+    df = spark.range(3000).select(*[(F.col("id") * F.col("id") % (97 + i)).cast("double").alias(f"c{i}") for i in range(8)])
+
+    def jobs(columns):
+        spark.sparkContext.setJobGroup(f"knots of {len(columns)}", "")
+        knots = quantile_knots(df, columns, 5)
+        spark.sparkContext.setJobGroup("", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"knots of {len(columns)}")), knots
+
+    one, knots_of_one = jobs(["c3"])
+    all_columns, knots = jobs(df.columns)
+    assert knots["c3"] == knots_of_one["c3"] == np.quantile([r[0] for r in df.select("c3").distinct().collect()], np.linspace(0, 1, 5)).tolist()
+    assert all_columns <= one + 2
