@@ -52,3 +52,18 @@ def test_classes_are_split_by_gini_impurity():
 def test_a_tree_needs_rows(rows):
     with pytest.raises(ValueError):
         deep_tree().fit(rows.where("false"))
+
+
+def test_features_with_few_values_split_like_others(monkeypatch):
+    draw = np.random.default_rng(3)
+    x = np.array([draw.integers(0, 2, 400), draw.integers(0, 5, 400), draw.integers(0, 9, 400), np.ones(400)], dtype=float)
+    y, w = (x[0] * 100 + x[1] * x[2] + draw.integers(0, 3, 400))[None, :], draw.integers(1, 4, 400).astype(float)
+    trees = []
+    for few in (0, 5, 16):
+        monkeypatch.setattr("quarry.models.forests.FEW_VALUES", few)
+        trees.append(grow(x, y, w, 4, np.random.default_rng(0)))
+    for tree in trees[1:]:
+        assert tree["feature"][0] == trees[0]["feature"][0] == 0 and tree["number"][0] == trees[0]["number"][0]
+        assert tree["gains"].sum() == pytest.approx(trees[0]["gains"].sum(), rel=1e-5)
+        ends = [t["number"][route(x, t["feature"], t["number"], t["left"])] for t in (tree, trees[0])]
+        assert ends[0] == pytest.approx(ends[1])
