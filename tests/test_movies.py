@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import movies
 from tests.oracle import assert_same
@@ -75,3 +76,8 @@ def test_distinct_raters_close(spark, data_root):
         assert abs(a - e) <= 0.1 * e
         if e == 1:
             assert a == 1
+
+
+def test_movies_with_few_raters_need_no_full_registers(spark, data_root):
+    plan = movies.distinct_raters_approx(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
