@@ -78,6 +78,13 @@ def test_distinct_raters_close(spark, data_root):
             assert a == 1
 
 
+def test_rating_load_has_a_range_for_every_so_many_rows(spark):
+    raw = spark.range(1000).selectExpr("id AS user_id", "id % 7 AS movie_id", "1.0D + id % 5 AS rating", "1000000000 + id * 50000 AS rated_at")
+    clean = movies.clean_ratings(raw, rows_per_task=20)
+    assert clean.count() == 1000
+    assert clean.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 60
+
+
 def test_movies_with_few_raters_need_no_full_registers(spark, data_root):
     plan = movies.distinct_raters_approx(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
