@@ -67,3 +67,26 @@ def test_features_with_few_values_split_like_others(monkeypatch):
         assert tree["gains"].sum() == pytest.approx(trees[0]["gains"].sum(), rel=1e-5)
         ends = [t["number"][route(x, t["feature"], t["number"], t["left"])] for t in (tree, trees[0])]
         assert ends[0] == pytest.approx(ends[1])
+
+
+def test_every_split_is_the_best_one_for_its_rows():
+    draw = np.random.default_rng(8)
+    x = np.array([draw.integers(0, 60, 300), draw.integers(0, 40, 300), draw.integers(0, 3, 300)], dtype=float)
+    y, w = draw.integers(0, 50, 300).astype(float), draw.integers(1, 4, 300).astype(float)
+    tree = grow(x, y[None, :], w, 3, np.random.default_rng(0))
+
+    def error(rows):
+        return (w[rows] * (y[rows] - np.average(y[rows], weights=w[rows])) ** 2).sum()
+
+    waiting, seen = [(0, np.arange(300))], 0
+    while waiting:
+        node, rows = waiting.pop()
+        seen += 1
+        gains = [error(rows) - error(rows[c[rows] <= v]) - error(rows[c[rows] > v]) for c in x for v in np.unique(c[rows])[:-1]]
+        if tree["feature"][node] < 0:
+            assert not gains or np.ptp(y[rows]) == 0
+            continue
+        right = x[tree["feature"][node], rows] > tree["number"][node]
+        assert error(rows) - error(rows[~right]) - error(rows[right]) == pytest.approx(max(gains), rel=1e-4, abs=1e-6)
+        waiting += [(tree["left"][node], rows[~right]), (tree["left"][node] + 1, rows[right])]
+    assert seen == tree["feature"].size
